@@ -24,3 +24,37 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 def one_row(df: DataFrame) -> DataFrame:
     """Hint for a global aggregate: it has exactly one row, so broadcasting it is free."""
     return F.broadcast(df)
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 1e-3, sample: float = 0.01,
+             seed: int = 17) -> DataFrame:
+    """Keys holding more than ``share`` of the rows of ``df``, estimated from a sample.
+
+    At most ``1 / share`` keys can pass, so the result has a proven size bound
+    and may be broadcast.  A key the sample misses is still joined correctly,
+    only without the skew treatment.
+    """
+    s = df.select(key).sample(fraction=sample, seed=seed)
+    total = s.agg(F.count(F.lit(1)).alias("total"))
+    counts = s.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return (counts.crossJoin(F.broadcast(total))
+            .filter(F.col("n") > F.col("total") * share).select(key))
+
+
+def skew_aware_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                    share: float = 1e-3) -> DataFrame:
+    """Join a large fact table to a dimension keyed by ``key`` (one row per key).
+
+    Rows of the few keys holding more than ``share`` of the facts (a hit
+    track) are joined against a broadcast copy of just those dimension rows,
+    so no single task receives all of a hot key's rows.  All other rows go
+    through an ordinary shuffle join.  ``how`` is ``inner`` or ``left``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(how)
+    hot = F.broadcast(hot_keys(fact, key, share).withColumn("_hot", F.lit(True)))
+    tagged = fact.join(hot, key, "left")
+    hot_dim = F.broadcast(dim.join(hot.select(key), key))
+    hot_rows = tagged.filter(F.col("_hot")).drop("_hot").join(hot_dim, key, how)
+    cold_rows = tagged.filter(F.col("_hot").isNull()).drop("_hot").join(dim, key, how)
+    return hot_rows.unionByName(cold_rows)

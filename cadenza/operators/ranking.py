@@ -51,3 +51,36 @@ def rank_all(measure: str, method: str = "rank") -> Column:
     w = Window.orderBy(F.col(measure).desc_nulls_last())
     fn = {"rank": F.rank, "dense_rank": F.dense_rank, "row_number": F.row_number}[method]
     return fn().over(w)
+
+
+def global_rank(df: DataFrame, measure: str, descending: bool = False, out: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Add ``rank`` (ties share the lowest rank, gaps follow) over all rows of ``df``
+    without gathering them into one task.
+
+    The rank of a value is one plus the number of rows ordered before it.
+    Rows are first counted per distinct value; the distinct values are range
+    partitioned in rank order, each partition sums its counts, and a running
+    sum over the (few) partition totals gives each partition's offset.
+    Within a partition a running sum adds the rows before each value.  NULL
+    values rank last.
+    """
+    spark = df.sparkSession
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    m = F.col(measure)
+    order = m.desc_nulls_last() if descending else m.asc_nulls_last()
+    hist = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = hist.repartitionByRange(p, order).withColumn("_pid", F.spark_partition_id())
+    # Pin the partition ids: later stages must see the same assignment.
+    ranged = ranged.checkpoint(eager=True)
+    totals = ranged.groupBy("_pid").agg(F.sum("_c").alias("_pc"))
+    offsets = totals.select("_pid", F.coalesce(
+        F.sum("_pc").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_off"))
+    within = ranged.withColumn("_before", F.coalesce(
+        F.sum("_c").over(Window.partitionBy("_pid").orderBy(order)
+                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ranks = (within.join(F.broadcast(offsets), "_pid")
+             .select(F.col(measure).alias("_v"), (F.lit(1) + F.col("_off") + F.col("_before"))
+                     .cast("int").alias(out)))
+    return df.join(ranks, df[measure].eqNullSafe(ranks["_v"])).drop("_v")

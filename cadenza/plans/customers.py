@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from cadenza.functions.columns import SUM_MONEY, full_name, line_revenue
 from cadenza.operators.joins import bounded_broadcast
+from cadenza.operators.ranking import global_rank
 from cadenza.plans.common import catalogue, distinct_lines
 from cadenza.sources.store import Store
 
@@ -152,3 +153,38 @@ def top_track_per_customer(store: Store) -> DataFrame:
                        F.col("b.track_name").alias("track_name"),
                        F.col("b.quantity").cast("bigint").alias("quantity"),
                        F.col("b.line_revenue").alias("line_revenue"))
+
+
+def rfm_segments(store: Store, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Recency, frequency and spend of each buying customer, each scored 1 to 5.
+
+    For each measure customers are ordered so the best come last and ranked
+    (ties share the lowest rank); with n customers the score is
+    1 + floor(5 (rank - 1) / n).  Ranks are computed without gathering all
+    customers into one task (``global_rank``).
+    """
+    c = store.store_customer.select("customer_id")
+    per = (store.invoice.groupBy("customer_id").agg(
+        F.max(F.to_date("invoice_date")).alias("last_day"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("total").alias("spent"))
+        .join(c, "customer_id")
+        .select("customer_id",
+                F.datediff(F.lit(as_of), F.col("last_day")).alias("recency_days"),
+                "frequency",
+                F.coalesce(F.col("spent"), F.lit(0)).cast(SUM_MONEY).alias("monetary")))
+    per = per.checkpoint(eager=True)
+    n = per.count()
+    ranked = global_rank(per, "recency_days", descending=True, out="r_rank")
+    ranked = global_rank(ranked, "frequency", out="f_rank")
+    ranked = global_rank(ranked, "monetary", out="m_rank")
+
+    def score(r: str):
+        return (F.lit(1) + F.floor(F.lit(5) * (F.col(r) - 1) / F.lit(n))).cast("int")
+
+    return ranked.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        score("r_rank").alias("r_score"), score("f_rank").alias("f_score"),
+        score("m_rank").alias("m_score")).withColumn(
+        "rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
+                        F.col("m_score").cast("string")))

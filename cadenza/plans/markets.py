@@ -8,7 +8,7 @@ which has one row per customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,3 +91,26 @@ def cross_border_sales(store: Store) -> DataFrame:
     g = per.join(c, "customer_id").groupBy("home_country", "billing_country").agg(
         F.sum("n").alias("invoices"), F.sum("s").cast(SUM_MONEY).alias("revenue"))
     return g.withColumn("abroad", F.col("home_country") != F.col("billing_country"))
+
+
+def monthly_sales_trend(store: Store) -> DataFrame:
+    """Invoice revenue, count and buyers per calendar month, empty months included,
+    with the change from the month before."""
+    month = F.trunc(F.to_date("invoice_date"), "month")
+    per = store.invoice.groupBy(month.alias("month")).agg(
+        F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("invoices"),
+        F.countDistinct("customer_id").alias("buyers"))
+    # The calendar between the first and last month: one row per month.
+    span = per.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    full = months.join(per, "month", "left").select(
+        "month",
+        F.coalesce(F.col("revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue"),
+        F.coalesce(F.col("invoices"), F.lit(0)).alias("invoices"),
+        F.coalesce(F.col("buyers"), F.lit(0)).alias("buyers"))
+    # One row per month of a fixed calendar span: a single ordered window is small.
+    prev = F.lag("revenue").over(Window.orderBy("month"))
+    return full.select(
+        "month", "revenue", "invoices", "buyers",
+        (F.col("revenue") - prev).cast(SUM_MONEY).alias("revenue_change"),
+        F.try_divide((F.col("revenue") - prev).cast("double") * 100.0, prev.cast("double")).alias("change_pct"))

@@ -11,8 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import customers, markets, products, retention
-from cadenza.sources.store import Store
+from cadenza.plans import (
+    approximate,
+    baskets,
+    catalogue,
+    customers,
+    facts,
+    markets,
+    network,
+    products,
+    quality,
+    retention,
+    staff,
+)
+from cadenza.sources.store import Store, checkpoint_base, new_run_folder
 
 
 def top_tracks(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -105,3 +117,142 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def inactive_customers(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return retention.inactive_customers(Store(spark, folder), **kw)
+
+
+def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.monthly_sales_trend(Store(spark, folder))
+
+
+def rfm_segments(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return customers.rfm_segments(Store(spark, folder), **kw)
+
+
+# Audits and data jobs.  Jobs that write take ``target``; by default a new
+# folder under the cluster's shared ``spark.checkpoint.dir``.
+
+def _target(spark: SparkSession, target: str | None, prefix: str) -> str:
+    return target or new_run_folder(checkpoint_base(spark), prefix)
+
+
+def ingest_store_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return quality.ingest_store_snapshot(spark, folder, _target(spark, target, "snapshot"))
+
+
+def duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_audit(Store(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_profile(Store(spark, folder))
+
+
+def repair_defaults_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return quality.repair_defaults_snapshot(Store(spark, folder), _target(spark, target, "repaired"))
+
+
+def referential_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.referential_integrity_audit(Store(spark, folder))
+
+
+def invoice_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.invoice_total_reconciliation(Store(spark, folder))
+
+
+def deduplicate_invoice_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return quality.deduplicate_invoice_lines(Store(spark, folder), _target(spark, target, "invoice_line"))
+
+
+def namesake_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.namesake_audit(Store(spark, folder))
+
+
+def price_deviation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.price_deviation_audit(Store(spark, folder))
+
+
+def padded_text_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.padded_text_audit(Store(spark, folder))
+
+
+def genre_catalogue_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.genre_catalogue_profile(Store(spark, folder))
+
+
+def media_type_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.media_type_performance(Store(spark, folder))
+
+
+def artist_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.artist_revenue_ranking(Store(spark, folder))
+
+
+def catalogue_unsold_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.catalogue_unsold_tracks(Store(spark, folder))
+
+
+def playlist_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.playlist_summary(Store(spark, folder))
+
+
+def genre_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.genre_trend_by_year(Store(spark, folder))
+
+
+def genre_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.genre_share_by_country(Store(spark, folder))
+
+
+def employee_reporting_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.employee_reporting_chain(Store(spark, folder))
+
+
+def revenue_rollup_by_manager(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.revenue_rollup_by_manager(Store(spark, folder))
+
+
+def support_rep_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.support_rep_performance(Store(spark, folder))
+
+
+def playlist_track_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return network.playlist_track_communities(Store(spark, folder))
+
+
+def playlist_track_rank(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return network.playlist_track_rank(Store(spark, folder), **kw)
+
+
+def track_copurchase_pairs(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return baskets.track_copurchase_pairs(Store(spark, folder), **kw)
+
+
+def genre_copurchase_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.genre_copurchase_affinity(Store(spark, folder))
+
+
+def approx_buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_buyers_by_country(Store(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(Store(spark, folder))
+
+
+def approx_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_top_tracks(Store(spark, folder))
+
+
+def stratified_invoice_sample(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return approximate.stratified_invoice_sample(Store(spark, folder), **kw)
+
+
+def sales_fact_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return facts.sales_fact_build(Store(spark, folder), _target(spark, target, "sales_fact"))
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.customer_360(Store(spark, folder))
+
+
+def country_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.country_market_report(Store(spark, folder))
