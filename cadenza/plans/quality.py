@@ -21,6 +21,7 @@ from cadenza.sources.store import (
     TABLES,
     Store,
     check_schema,
+    path_exists,
     read_table,
     table_path,
 )
@@ -30,9 +31,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def write_snapshot(tables: dict[str, DataFrame], folder: str) -> None:
+def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> None:
     """Write each table to ``<folder>/<table>.parquet``; the folder must be new."""
-    if os.path.exists(folder):
+    if path_exists(spark, folder):
         raise FileExistsError(f"snapshot folder {folder} already exists")
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(table_path(folder, name))
@@ -48,7 +49,7 @@ def ingest_store_snapshot(spark: SparkSession, source: str, target: str) -> Data
     """
     for t in TABLES:
         check_schema(spark, source, t)
-    write_snapshot({t: read_table(spark, source, t) for t in TABLES}, target)
+    write_snapshot(spark, {t: read_table(spark, source, t) for t in TABLES}, target)
     written = Store(spark, target)
     return _union([written.table(t).agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(t).alias("table_name"), "row_count") for t in TABLES])
@@ -147,7 +148,7 @@ def repair_defaults_snapshot(store: Store, target: str) -> DataFrame:
     if os.path.abspath(target) == os.path.abspath(store.folder):
         raise ValueError("the repaired snapshot must not overwrite the snapshot being read")
     counts = repair_counts(store).collect()
-    write_snapshot(repaired_tables(store), target)
+    write_snapshot(store.spark, repaired_tables(store), target)
     return store.spark.createDataFrame(counts, "table_name string, column_name string, filled_count bigint")
 
 
@@ -212,7 +213,7 @@ def deduplicated_lines(store: Store) -> DataFrame:
 
 def deduplicate_invoice_lines(store: Store, target: str) -> DataFrame:
     """Write the deduplicated invoice lines to ``target`` and return them, read back."""
-    if os.path.exists(target):
+    if path_exists(store.spark, target):
         raise FileExistsError(target)
     deduplicated_lines(store).write.parquet(target)
     return store.spark.read.schema(SCHEMAS["invoice_line"]).parquet(target)

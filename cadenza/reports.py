@@ -22,9 +22,11 @@ from cadenza.plans import (
     products,
     quality,
     retention,
+    sessions,
     staff,
 )
 from cadenza.sources.store import Store, checkpoint_base, new_run_folder
+from cadenza.streaming import runs
 
 
 def top_tracks(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -256,3 +258,34 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_market_report(spark: SparkSession, folder: str) -> DataFrame:
     return facts.country_market_report(Store(spark, folder))
+
+
+def purchase_sessions(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return sessions.purchase_sessions(Store(spark, folder), **kw)
+
+
+# Streaming and incremental jobs, run over the table as a feed (see
+# ``cadenza.streaming.runs`` for the checkpointed, resumable form).
+
+def streaming_invoice_line_dedup(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return runs.streaming_invoice_line_dedup(spark, folder, **kw)
+
+
+def streaming_track_sales_totals(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return runs.streaming_track_sales_totals(spark, folder, **kw)
+
+
+def streaming_revenue_by_country_hour(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return runs.streaming_revenue_by_country_hour(spark, folder, **kw)
+
+
+def late_invoice_quarantine(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return runs.late_invoice_quarantine(spark, folder, **kw)
+
+
+def daily_sales_partitions(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return runs.daily_sales_partitions(spark, folder, **kw)
+
+
+def incremental_invoice_upsert(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return runs.incremental_invoice_upsert(spark, folder, **kw)

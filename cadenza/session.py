@@ -11,13 +11,22 @@ from pyspark.sql import SparkSession
 
 # Settings the reports rely on: adaptive execution re-plans joins from real
 # sizes, coalesces small shuffle partitions and splits skewed join partitions
-# (one hit track holds about a tenth of all invoice lines).
+# (one hit track holds about a tenth of all invoice lines).  Streaming state
+# lives in RocksDB so large keyed state (seen line ids, open windows) spills
+# to local disk instead of the executor heap.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+# Settings that only take effect when the session is first created.
+AT_LAUNCH = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -26,14 +35,12 @@ def get_session(master: str | None = None, app_name: str = "cadenza",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    for key, value in AT_LAUNCH.items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     settings = dict(RECOMMENDED)
     settings.update(extra or {})
     for key, value in settings.items():
-        if spark.conf.get(key, None) is None or key in (extra or {}):
-            try:
-                spark.conf.set(key, value)
-            except Exception:
-                # Static settings (like the UI) can only be given at launch.
-                pass
+        if key in (extra or {}) or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark

@@ -161,6 +161,14 @@ class Store:
         raise AttributeError(name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it (local,
+    HDFS or an object store), as Spark itself would see it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def new_run_folder(base: str, prefix: str) -> str:
     """A fresh, not yet existing folder under ``base`` for one job's output."""
     return os.path.join(base, f"{prefix}-{uuid.uuid4().hex[:12]}")
