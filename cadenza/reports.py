@@ -21,6 +21,7 @@ from cadenza.plans import (
     network,
     products,
     quality,
+    refresh,
     retention,
     sessions,
     staff,
@@ -289,3 +290,7 @@ def daily_sales_partitions(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 def incremental_invoice_upsert(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return runs.incremental_invoice_upsert(spark, folder, **kw)
+
+
+def nightly_report_refresh(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    return refresh.nightly_report_refresh(spark, folder, _target(spark, run_folder, "nightly"))
