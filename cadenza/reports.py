@@ -18,12 +18,14 @@ from cadenza.plans import (
     customers,
     facts,
     markets,
+    models,
     network,
     products,
     quality,
     refresh,
     retention,
     sessions,
+    similarity,
     staff,
 )
 from cadenza.sources.store import Store, checkpoint_base, new_run_folder
@@ -294,3 +296,26 @@ def incremental_invoice_upsert(spark: SparkSession, folder: str, **kw) -> DataFr
 
 def nightly_report_refresh(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
     return refresh.nightly_report_refresh(spark, folder, _target(spark, run_folder, "nightly"))
+
+
+# Models and similarity search.
+
+def similar_customers_by_genre(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return similarity.similar_customers_by_genre(Store(spark, folder), **kw)
+
+
+def churn_prediction(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return models.churn_prediction(Store(spark, folder), **kw).select(
+        "customer_id", "churn_probability", "in_holdout")
+
+
+def customer_spend_forecast(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return models.customer_spend_forecast(Store(spark, folder), **kw)
+
+
+def customer_clusters(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return models.customer_clusters(Store(spark, folder), **kw).drop("features")
+
+
+def track_recommendations(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return models.track_recommendations(Store(spark, folder), **kw)
