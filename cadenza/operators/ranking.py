@@ -67,6 +67,8 @@ def global_rank(df: DataFrame, measure: str, descending: bool = False, out: str
     """
     spark = df.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Computed once: the histogram and the final join both read it.
+    df = df.checkpoint(eager=True)
     m = F.col(measure)
     order = m.desc_nulls_last() if descending else m.asc_nulls_last()
     hist = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_c"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.columns import SUM_MONEY, line_revenue
 from cadenza.operators.joins import bounded_broadcast
-from cadenza.operators.ranking import rank_all, rank_within
+from cadenza.operators.ranking import global_rank, rank_within
 from cadenza.plans.common import distinct_lines
 from cadenza.sources.store import Store
 
@@ -87,7 +87,10 @@ def artist_revenue_ranking(store: Store) -> DataFrame:
         F.sum("units").cast("bigint").alias("units"),
         F.countDistinct("customer_id").alias("buyers"),
         F.countDistinct("album_id").alias("albums_sold"))
-    return g.withColumn("revenue_rank", rank_all("revenue"))
+    # Artists grow with the catalogue, so the rank is computed without
+    # gathering every artist into one task.
+    return global_rank(g, "revenue", descending=True, out="revenue_rank").select(
+        "artist_id", "artist_name", "revenue", "units", "buyers", "albums_sold", "revenue_rank")
 
 
 def catalogue_unsold_tracks(store: Store) -> DataFrame:
