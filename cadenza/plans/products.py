@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import SUM_MONEY, line_revenue, percent
-from cadenza.operators.joins import bounded_broadcast, one_row
+from cadenza.operators.joins import bounded_broadcast, one_row, skew_aware_join
 from cadenza.operators.ranking import rank_all, ranked_top_k
-from cadenza.plans.common import HEADER, catalogue, per_track, sales_lines
+from cadenza.plans.common import HEADER, catalogue, line_amount, per_track, sales_lines
 from cadenza.sources.store import Store
 
 
@@ -79,8 +79,12 @@ def top_albums(store: Store, country: str = "USA", k: int = 3, measure: str = HE
     k returned rows.
     """
     cust = store.store_customer.filter(F.col("country") == country).select("customer_id")
-    inv = store.invoice.join(cust, "customer_id")
-    tracks = per_track(sales_lines(store, inv), measure)
+    # Lines are summed per (customer, track) before the customer filter is
+    # joined, so a very active customer is a bounded number of rows there.
+    per_cust = (sales_lines(store).groupBy("customer_id", "track_id")
+                .agg(F.sum(line_amount(measure)).alias("sales"), F.sum("quantity").alias("units")))
+    tracks = (per_cust.join(cust, "customer_id").groupBy("track_id")
+              .agg(F.sum("sales").alias("sales"), F.sum("units").alias("units")))
     named = tracks.join(catalogue(store), "track_id")
     groups = named.groupBy(F.col("album_name"), "artist_name", "genre_name").agg(
         F.sum("sales").cast(SUM_MONEY).alias("total_sales"),
@@ -103,12 +107,15 @@ def genre_sales_outside(store: Store, country: str = "USA") -> DataFrame:
            .select("invoice_id"))
     lines = store.invoice_line.select("invoice_id", "track_id", "quantity").join(inv, "invoice_id")
     t = store.track.select("track_id", "genre_id", "unit_price")
-    g = bounded_broadcast(store.genre.select("genre_id", "name"))
+    g = bounded_broadcast(store.genre.select(F.col("genre_id").alias("gid"), "name"))
     # Units and revenue are additive, so they are summed per (track, invoice)
     # before the track join; the distinct invoice count needs the invoice id.
     per_pair = lines.groupBy("track_id", "invoice_id").agg(F.sum("quantity").alias("q"))
-    joined = per_pair.join(t, "track_id").join(g, t["genre_id"] == g["genre_id"], "left")
-    return (joined.groupBy(g["genre_id"], g["name"]).agg(
+    # Every invoice with a hit track is one row here, so the hit tracks go
+    # through a broadcast of just their catalogue rows.
+    joined = skew_aware_join(per_pair, t, "track_id", "inner").join(
+        g, F.col("genre_id") == F.col("gid"), "left")
+    return (joined.groupBy(F.col("gid").alias("genre_id"), "name").agg(
                 F.sum(line_revenue("unit_price", "q")).cast(SUM_MONEY).alias("total_revenue_for_genre"),
                 F.sum("q").cast("bigint").alias("total_tracks_sold"),
                 F.countDistinct("invoice_id").alias("total_invoices"))
