@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import SUM_MONEY, line_revenue
+from cadenza.functions.columns import SUM_MONEY, line_revenue, month_start
 from cadenza.operators.joins import bounded_broadcast
 from cadenza.operators.ranking import global_rank, rank_within
 from cadenza.plans.common import distinct_lines
@@ -159,3 +159,39 @@ def genre_share_by_country(store: Store) -> DataFrame:
         "country", "genre", "revenue",
         F.try_divide(F.col("revenue").cast("double") * 100.0, country_total.cast("double")).alias("share"),
         rank_within(["country"], "revenue").alias("genre_rank"))
+
+
+def artist_monthly_trend(store: Store) -> DataFrame:
+    """Line revenue and units per artist per calendar month, with the change on
+    the artist's calendar month before.
+
+    A row exists for each month in which the artist sold.  ``prev_revenue`` is
+    the artist's revenue in the month before, 0 when nothing sold then, so a
+    return after a quiet month counts in full as growth; ``change_pct`` is NULL
+    when the month before had no revenue.  Lines are summed per (track, month)
+    before the catalogue joins, and the month before is matched by an equi-join
+    on (artist, month) rather than an ordered window, so neither a hit track
+    nor a long-selling artist becomes one oversized task.
+    """
+    inv = store.invoice.select("invoice_id", month_start("invoice_date").alias("month"))
+    per_track = (distinct_lines(store).select("invoice_id", "track_id", "unit_price", "quantity")
+                 .join(inv, "invoice_id")
+                 .groupBy("track_id", "month")
+                 .agg(F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units")))
+    t = store.track.select("track_id", "album_id")
+    al = store.album.select("album_id", "artist_id")
+    per = (per_track.join(t, "track_id").join(al, "album_id")
+           .groupBy("artist_id", "month")
+           .agg(F.sum("revenue").cast(SUM_MONEY).alias("revenue"),
+                F.sum("units").cast("bigint").alias("units")))
+    prev = per.select("artist_id", F.add_months("month", 1).alias("month"),
+                      F.col("revenue").alias("prev_revenue"))
+    ar = store.artist.select("artist_id", F.col("name").alias("artist_name"))
+    out = per.join(prev, ["artist_id", "month"], "left").join(ar, "artist_id", "left")
+    before = F.coalesce(F.col("prev_revenue"), F.lit(0).cast(SUM_MONEY))
+    change = (F.col("revenue") - before).cast(SUM_MONEY)
+    return out.select(
+        "artist_id", "artist_name", "month", "revenue", "units",
+        before.cast(SUM_MONEY).alias("prev_revenue"),
+        change.alias("revenue_change"),
+        F.try_divide(change.cast("double") * 100.0, before.cast("double")).alias("change_pct"))

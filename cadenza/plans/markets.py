@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions.columns import SUM_MONEY, full_name, money_sum
+from cadenza.functions.columns import SUM_MONEY, full_name, line_revenue, money_sum, ratio_double
+from cadenza.plans.common import distinct_lines
 from cadenza.operators.ranking import rank_within
 from cadenza.sources.store import Store
 
@@ -114,3 +115,31 @@ def monthly_sales_trend(store: Store) -> DataFrame:
         "month", "revenue", "invoices", "buyers",
         (F.col("revenue") - prev).cast(SUM_MONEY).alias("revenue_change"),
         F.try_divide((F.col("revenue") - prev).cast("double") * 100.0, prev.cast("double")).alias("change_pct"))
+
+
+def media_type_by_country(store: Store) -> DataFrame:
+    """Line revenue, units and lines per billing country and media type, with
+    the media type's share (percent) of the country's line revenue.
+
+    Distinct lines are summed per (country, track) first, so the dominant
+    country and the hit tracks are absorbed by partial aggregation before the
+    track join.  Lines of an unknown track fall under a NULL media type rather
+    than being dropped; the country's total is taken over a few rows per
+    country after aggregation.
+    """
+    inv = store.invoice.select("invoice_id", "billing_country")
+    per_track = (distinct_lines(store).select("invoice_id", "track_id", "unit_price", "quantity")
+                 .join(inv, "invoice_id")
+                 .groupBy("billing_country", "track_id")
+                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                      F.sum(line_revenue()).alias("revenue")))
+    t = store.track.select("track_id", "media_type_id")
+    per = (per_track.join(t, "track_id", "left")
+           .groupBy("billing_country", "media_type_id")
+           .agg(F.sum("lines").alias("lines"), F.sum("units").cast("bigint").alias("units"),
+                F.sum("revenue").cast(SUM_MONEY).alias("revenue")))
+    m = store.media_type.select("media_type_id", F.col("name").alias("media_type"))
+    country_total = F.sum("revenue").over(Window.partitionBy("billing_country"))
+    return per.join(m, "media_type_id", "left").select(
+        "billing_country", "media_type_id", "media_type", "lines", "units", "revenue",
+        (ratio_double(F.col("revenue"), country_total) * 100.0).alias("revenue_share_pct"))

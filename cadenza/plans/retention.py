@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import SUM_MONEY, minus_months, percent, whole_months
+from cadenza.functions.columns import SUM_MONEY, minus_months, percent, ratio_double, whole_months
 from cadenza.operators.joins import one_row
 from cadenza.sources.store import Store
 
@@ -141,3 +141,51 @@ def inactive_customers(store: Store, as_of: dt.date = dt.date(2026, 1, 1), month
             .select("customer_id", "country", "last_purchase_date",
                     F.datediff(F.lit(as_of), F.col("last_purchase_date")).alias("days_inactive")))
 
+
+
+# Bands of days between consecutive purchase days: (first day, last day), None for open-ended.
+INTERVAL_BANDS = ((1, 7), (8, 30), (31, 90), (91, 180), (181, 365), (366, None))
+
+
+def _band(days: str, bands=INTERVAL_BANDS):
+    """The band's label, first and last day for a gap in days, as three columns.
+
+    Each band wraps the test of the bands below it, so the highest band whose
+    first day the gap reaches wins.
+    """
+    label = low = high = None
+    for lo, hi in bands:
+        cond = F.col(days) >= lo
+        name = f"{lo}+" if hi is None else f"{lo}-{hi}"
+        hi_col = F.lit(hi).cast("int")
+        label = F.when(cond, F.lit(name)) if label is None else F.when(cond, F.lit(name)).otherwise(label)
+        low = F.when(cond, F.lit(lo)) if low is None else F.when(cond, F.lit(lo)).otherwise(low)
+        high = F.when(cond, hi_col) if high is None else F.when(cond, hi_col).otherwise(high)
+    return label, low, high
+
+
+def repeat_purchase_interval(store: Store) -> DataFrame:
+    """How long customers of each home country wait between purchases.
+
+    A gap is the number of days between two consecutive purchase days of one
+    customer (several invoices on one day are one purchase day).  Gaps are
+    counted per (country, band of ``INTERVAL_BANDS``) with the customers
+    having such a gap, the mean gap in the band and the band's share of the
+    country's gaps.  Customers without a store_customer row fall under a NULL
+    country; invoices without a customer are left out.  The per-customer
+    ordering runs over one row per purchase day, never over raw invoices.
+    """
+    w = Window.partitionBy("customer_id").orderBy("day")
+    gaps = (purchase_days(store)
+            .select("customer_id", F.datediff("day", F.lag("day").over(w)).alias("gap"))
+            .filter(F.col("gap").isNotNull()))
+    c = store.store_customer.select("customer_id", "country")
+    label, low, high = _band("gap")
+    per = (gaps.join(c, "customer_id", "left")
+           .groupBy("country", label.alias("band"), low.alias("min_days"), high.alias("max_days"))
+           .agg(F.count(F.lit(1)).alias("intervals"),
+                F.countDistinct("customer_id").alias("customers"),
+                F.avg("gap").alias("mean_days")))
+    country_total = F.sum("intervals").over(Window.partitionBy("country"))
+    return per.select("country", "band", "min_days", "max_days", "intervals", "customers", "mean_days",
+                      (ratio_double(F.col("intervals"), country_total) * 100.0).alias("share_pct"))

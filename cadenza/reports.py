@@ -319,3 +319,19 @@ def customer_clusters(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 def track_recommendations(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return models.track_recommendations(Store(spark, folder), **kw)
+
+
+def artist_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.artist_monthly_trend(Store(spark, folder))
+
+
+def media_type_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.media_type_by_country(Store(spark, folder))
+
+
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.repeat_purchase_interval(Store(spark, folder))
+
+
+def churn_risk_by_segment(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return facts.churn_risk_by_segment(Store(spark, folder), **kw)

@@ -15,7 +15,7 @@ from decimal import Decimal
 import pytest
 
 from cadenza import Store
-from cadenza.plans import customers, markets, products, quality, retention
+from cadenza.plans import catalogue, customers, markets, products, quality, retention
 from cadenza.sources.store import SCHEMAS
 
 CUSTOMERS = [
@@ -169,3 +169,33 @@ def test_null_profile_and_repair(store, tmp_path):
     repaired = Store(store.spark, target)
     states = {r.state for r in markets.customer_geography(repaired).collect()}
     assert "None" in states and "Unknown" not in states
+
+
+def test_repeat_purchase_interval(store):
+    # Two invoices on 2020-02-29 are one purchase day; customer 4 has a single day.
+    assert rows_of(retention.repeat_purchase_interval(store)) == sorted([
+        ("USA", "181-365", 181, 365, 1, 1, 181.0, 50.0), ("USA", "91-180", 91, 180, 1, 1, 180.0, 50.0),
+        ("France", "91-180", 91, 180, 1, 1, 92.0, 100.0), ("Canada", "8-30", 8, 30, 1, 1, 29.0, 100.0)], key=str)
+
+
+def test_artist_monthly_trend(store):
+    # Track 5 has no album, so its line has no artist; gaps reset the month before to 0.
+    got = rows_of(catalogue.artist_monthly_trend(store).select(
+        "artist_name", "month", "revenue", "units", "prev_revenue", "revenue_change", "change_pct"))
+    m = dt.date
+    third = -200.0 / 3
+    assert [g[:6] for g in got] == sorted([
+        ("North", m(2020, 1, 1), 3.0, 3, 0.0, 3.0), ("North", m(2020, 2, 1), 1.0, 1, 3.0, -2.0),
+        ("North", m(2020, 7, 1), 2.0, 2, 0.0, 2.0), ("South", m(2020, 1, 1), 3.0, 3, 0.0, 3.0),
+        ("South", m(2020, 2, 1), 1.0, 1, 3.0, -2.0), ("South", m(2020, 6, 1), 1.0, 1, 0.0, 1.0),
+        ("South", m(2020, 12, 1), 3.0, 3, 0.0, 3.0)], key=str)
+    pct = {(g[0], g[1].month): g[6] for g in got}
+    assert pct[("North", 2)] == pytest.approx(third) and pct[("South", 2)] == pytest.approx(third)
+    assert sum(v is None for v in pct.values()) == 5
+
+
+def test_media_type_by_country(store):
+    # Invoice 8 bills the USA for a French customer; invoice 11 has no billing country.
+    assert rows_of(markets.media_type_by_country(store)) == sorted([
+        ("USA", 1, "File", 8, 11, 11.0, 100.0), ("France", 1, "File", 1, 1, 1.0, 100.0),
+        ("Canada", 1, "File", 2, 2, 2.0, 100.0), (None, 1, "File", 1, 1, 1.0, 100.0)], key=str)
