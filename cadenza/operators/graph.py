@@ -5,6 +5,14 @@ spread over the cluster however large the graph is.  Between rounds the
 lineage is cut with ``DataFrame.checkpoint()``, which writes to the shared
 ``spark.checkpoint.dir``; a lost executor then recomputes one round, not
 all of them.
+
+A node may hold a large share of all edges (one playlist listing a third of
+the catalogue).  The label and score propagations therefore find such hot
+nodes once, from a sample of the edges, and join their edges against a
+salted copy of the hot nodes' values, so a hot node's edges are spread over
+many tasks instead of arriving at one as a single join key.
+The aggregations after the joins combine map-side, so a hot destination
+node is absorbed there.
 """
 
 from __future__ import annotations
@@ -14,6 +22,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.operators.joins import hot_keys
+
 # Rounds between checkpoints in long iterations.
 CHECKPOINT_EVERY = 5
 
@@ -22,6 +32,42 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class _SkewedEdges:
+    """An edge list of (left, right) with its hot nodes on each side found once.
+
+    ``share`` and ``sample`` are passed to ``hot_keys``: a node is hot when
+    it holds more than ``share`` of the sampled edges, so at most ``1 /
+    share`` nodes per side are hot and their ids may be held as a literal
+    set.  Each edge of a hot node carries a salt, a hash of its other end
+    modulo ``buckets`` (0 for other edges), so a join on (node, salt) spreads
+    a hot node's edges over ``buckets`` tasks.  The salt is a pure function
+    of the edge, so a recomputed task sends every edge to the same place.
+    """
+
+    def __init__(self, edges: DataFrame, share: float, sample: float, buckets: int):
+        self.buckets = buckets
+        self.hot = {side: [r[0] for r in hot_keys(edges, side, share=share, sample=sample).collect()]
+                    for side in ("left", "right")}
+        salts = []
+        for side, other in (("left", "right"), ("right", "left")):
+            salt = F.when(self._is_hot(side), F.pmod(F.xxhash64(other), F.lit(buckets))).otherwise(F.lit(0))
+            salts.append(salt.cast("int").alias(f"salt_{side}"))
+        self.edges = _cut(edges.select("left", "right", *salts))
+
+    def _is_hot(self, side: str) -> F.Column:
+        return F.col(side).isin(self.hot[side]) if self.hot[side] else F.lit(False)
+
+    def along(self, values: DataFrame, key: str) -> DataFrame:
+        """Every edge with the value row of its ``key`` node (one row per node in ``values``).
+
+        A hot node's value row is copied once per salt bucket (at most
+        ``buckets / share`` rows in all), and the join runs on (node, salt).
+        """
+        copies = F.when(self._is_hot(key), F.sequence(F.lit(0), F.lit(self.buckets - 1))).otherwise(F.array(F.lit(0)))
+        spread = values.select(*values.columns, F.explode(copies).alias(f"salt_{key}"))
+        return self.edges.join(spread, [key, f"salt_{key}"])
+
+
 def tree_roots(nodes: DataFrame) -> DataFrame:
     """Depth and root of every node of a forest given as (node, parent).
 
@@ -80,7 +126,8 @@ def ancestor_pairs(nodes: DataFrame, depths: DataFrame) -> DataFrame:
     return pairs
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100, hot_share: float = 1e-3,
+                         hot_sample: float = 0.01, salt_buckets: int = 64) -> DataFrame:
     """Components of a bipartite graph given as distinct (left, right) edges.
 
     Label propagation: every right node starts with its own id as label; each
@@ -91,11 +138,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Returns (right, component) for every right node.
     """
-    labels = edges.select(F.col("right")).distinct().withColumn("label", F.col("right"))
+    graph = _SkewedEdges(edges, hot_share, hot_sample, salt_buckets)
+    labels = graph.edges.select(F.col("right")).distinct().withColumn("label", F.col("right"))
     labels = _cut(labels)
     for _ in range(max_rounds):
-        left = (edges.join(labels, "right").groupBy("left").agg(F.min("label").alias("llabel")))
-        new = (edges.join(left, "left").groupBy("right").agg(F.min("llabel").alias("label")))
+        left = graph.along(labels, "right").groupBy("left").agg(F.min("label").alias("llabel"))
+        new = graph.along(left, "left").groupBy("right").agg(F.min("llabel").alias("label"))
         new = _cut(new)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "right")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
@@ -108,7 +156,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
-                       max_rounds: int = 1000) -> DataFrame:
+                       max_rounds: int = 1000, hot_share: float = 1e-3, hot_sample: float = 0.01,
+                       salt_buckets: int = 64) -> DataFrame:
     """Stationary random-walk score of every node of an undirected bipartite graph.
 
     ``edges`` holds distinct (left, right) pairs.  With N nodes,
@@ -124,8 +173,9 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
 
     Returns (side, node, score) with side 'left' or 'right'.
     """
-    left_deg = _cut(edges.groupBy("left").agg(F.count(F.lit(1)).alias("deg")))
-    right_deg = _cut(edges.groupBy("right").agg(F.count(F.lit(1)).alias("deg")))
+    graph = _SkewedEdges(edges, hot_share, hot_sample, salt_buckets)
+    left_deg = _cut(graph.edges.groupBy("left").agg(F.count(F.lit(1)).alias("deg")))
+    right_deg = _cut(graph.edges.groupBy("right").agg(F.count(F.lit(1)).alias("deg")))
     n = left_deg.count() + right_deg.count()
     base = (1.0 - damping) / n
     tol = rel_tol * base
@@ -134,7 +184,7 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
 
     def spread(src: DataFrame, src_key: str, dst_deg: DataFrame, dst_key: str) -> DataFrame:
         send = src.select(src_key, (F.col("score") / F.col("deg")).alias("m"))
-        inflow = edges.join(send, src_key).groupBy(dst_key).agg(F.sum("m").alias("inflow"))
+        inflow = graph.along(send, src_key).groupBy(dst_key).agg(F.sum("m").alias("inflow"))
         return dst_deg.join(inflow, dst_key).select(
             dst_key, "deg", (F.lit(base) + damping * F.col("inflow")).alias("score"))
 

@@ -99,6 +99,47 @@ def test_connected_components_matches_union_find(spark):
     assert got == brute_components(edges)
 
 
+def skewed_edges(seed):
+    """Random edges plus one left node linked to a third of them, and a right node on many lefts."""
+    rnd = random.Random(seed)
+    edges = {(rnd.randrange(8), rnd.randrange(60)) for _ in range(90)}
+    edges |= {(100, r) for r in range(0, 120, 2)} | {(lft, 7) for lft in range(8)}
+    return sorted(edges)
+
+
+@pytest.mark.parametrize("hot_sample", [0.01, 1.0])
+def test_connected_components_with_a_hot_node(spark, hot_sample):
+    edges = skewed_edges(3)
+    df = spark.createDataFrame(edges, "left long, right long")
+    got = {r.right: r.component for r in connected_components(df, hot_share=0.05, hot_sample=hot_sample).collect()}
+    assert got == brute_components(edges)
+
+
+def pagerank_by_power_iteration(edges):
+    np = pytest.importorskip("numpy")
+    nodes = sorted({("left", a) for a, _ in edges} | {("right", b) for _, b in edges})
+    idx = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    adj = np.zeros((n, n))
+    for a, b in edges:
+        adj[idx[("left", a)], idx[("right", b)]] = adj[idx[("right", b)], idx[("left", a)]] = 1
+    deg = adj.sum(axis=0)
+    s = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        s = (1 - 0.85) / n + 0.85 * adj @ (s / deg)
+    return {node: s[i] for node, i in idx.items()}
+
+
+def test_pagerank_with_a_hot_node(spark):
+    edges = skewed_edges(4)
+    df = spark.createDataFrame(edges, "left long, right long")
+    got = {(r.side, r.node): r.score for r in bipartite_pagerank(df, hot_share=0.05, hot_sample=1.0).collect()}
+    want = pagerank_by_power_iteration(edges)
+    assert got.keys() == want.keys()
+    for node, score in want.items():
+        assert got[node] == pytest.approx(score, rel=1e-4)
+
+
 def test_pagerank_matches_power_iteration(spark):
     np = pytest.importorskip("numpy")
     rnd = random.Random(11)
