@@ -1,9 +1,10 @@
 """Basket analysis: what is bought together.
 
-Pairs are formed only inside one basket (an invoice has at most a handful of
-lines; a customer holds at most one entry per genre), and only from items that
-can still reach the support threshold, so the pair rows stay proportional to
-the number of lines.  Pair counts are summed with partial aggregation, which
+Pairs are formed only inside one basket, and only from items that can still
+reach the support threshold.  A customer holds at most one entry per genre,
+so genre pairs per customer are bounded by the genre list; an invoice is
+usually a handful of lines, and an unusually large one is split into blocks
+of tracks whose pairs are formed in separate tasks.  Pair counts are summed with partial aggregation, which
 absorbs the hit tracks.
 """
 
@@ -16,18 +17,33 @@ from cadenza.operators.joins import bounded_broadcast, one_row
 from cadenza.sources.store import Store
 
 
-def track_copurchase_pairs(store: Store, min_baskets: int = 5) -> DataFrame:
+def track_copurchase_pairs(store: Store, min_baskets: int = 5, block_size: int = 200,
+                           max_blocks: int = 64) -> DataFrame:
     """Track pairs bought together on at least ``min_baskets`` invoices, with
-    support, both confidences and lift."""
+    support, both confidences and lift.
+
+    Pairs are formed inside each invoice.  An invoice with more than
+    ``block_size`` frequent tracks is split: its tracks are hashed into
+    ``blocks`` groups (up to ``max_blocks``) and every pair of groups meets in
+    its own join cell, so one very large invoice spreads its pairs over up to
+    ``max_blocks``^2 tasks instead of forming them all in one.
+    """
     baskets = store.invoice_line.select("invoice_id", "track_id").distinct()
     n = one_row(baskets.agg(F.countDistinct("invoice_id").alias("n")))
     item_count = baskets.groupBy("track_id").agg(F.count(F.lit(1)).alias("cnt"))
     # A pair is never more frequent than either of its items (a-priori).
     frequent = item_count.filter(F.col("cnt") >= min_baskets)
     kept = baskets.join(frequent.select("track_id"), "track_id")
-    a = kept.select("invoice_id", F.col("track_id").alias("track_a"))
-    b = kept.select("invoice_id", F.col("track_id").alias("track_b"))
-    pairs = (a.join(b, "invoice_id").filter(F.col("track_a") < F.col("track_b"))
+    sizes = kept.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("size"))
+    large = bounded_broadcast(
+        sizes.filter(F.col("size") > block_size).select(
+            "invoice_id", F.least(F.ceil(F.col("size") / block_size), F.lit(max_blocks)).cast("int").alias("blocks")))
+    tagged = kept.join(large, "invoice_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("track_id"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = tagged.select("invoice_id", F.col("track_id").alias("track_a"), own.alias("ba"), every.alias("bb"))
+    b = tagged.select("invoice_id", F.col("track_id").alias("track_b"), every.alias("ba"), own.alias("bb"))
+    pairs = (a.join(b, ["invoice_id", "ba", "bb"]).filter(F.col("track_a") < F.col("track_b"))
              .groupBy("track_a", "track_b").agg(F.count(F.lit(1)).alias("together"))
              .filter(F.col("together") >= min_baskets))
     ca = frequent.select(F.col("track_id").alias("track_a"), F.col("cnt").alias("cnt_a"))

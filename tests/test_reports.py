@@ -167,3 +167,11 @@ def test_repair_writes_new_snapshot(spark, tmp_path):
     again = quality.repair_counts(Store(spark, target)).collect()
     assert all(r.filled_count == 0 for r in again)
     assert set(os.listdir(target)) == {f"{t}.parquet" for t in TABLES}
+
+
+def test_copurchase_pairs_same_when_invoices_are_split(spark, sf):
+    # Tiny blocks force every invoice with three or more frequent tracks through the split path.
+    whole = sorted(tuple(r) for r in reports.track_copurchase_pairs(spark, folder(sf), min_baskets=2).collect())
+    split = sorted(tuple(r) for r in reports.track_copurchase_pairs(
+        spark, folder(sf), min_baskets=2, block_size=2, max_blocks=3).collect())
+    assert whole and split == whole
