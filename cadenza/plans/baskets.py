@@ -13,20 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.joins import bounded_broadcast, one_row
+from cadenza.operators.joins import bounded_broadcast, hot_keys, one_row
 from cadenza.sources.store import Store
 
 
-def track_copurchase_pairs(store: Store, min_baskets: int = 5, block_size: int = 200,
-                           max_blocks: int = 64) -> DataFrame:
+def track_copurchase_pairs(store: Store, min_baskets: int = 5, hot_share: float = 1e-3,
+                           hot_sample: float = 0.01, blocks: int = 64) -> DataFrame:
     """Track pairs bought together on at least ``min_baskets`` invoices, with
     support, both confidences and lift.
 
-    Pairs are formed inside each invoice.  An invoice with more than
-    ``block_size`` frequent tracks is split: its tracks are hashed into
-    ``blocks`` groups (up to ``max_blocks``) and every pair of groups meets in
-    its own join cell, so one very large invoice spreads its pairs over up to
-    ``max_blocks``^2 tasks instead of forming them all in one.
+    Pairs are formed inside each invoice.  An invoice holding more than
+    ``hot_share`` of all lines (estimated from a ``hot_sample`` of them) is
+    split: its tracks are hashed into ``blocks`` groups and every pair of
+    groups meets in its own join cell, so one very large invoice spreads its
+    pairs over many tasks instead of forming them all in one.  An invoice
+    the sample misses is paired unsplit; the counts are exact either way.
     """
     baskets = store.invoice_line.select("invoice_id", "track_id").distinct()
     n = one_row(baskets.agg(F.countDistinct("invoice_id").alias("n")))
@@ -34,16 +35,24 @@ def track_copurchase_pairs(store: Store, min_baskets: int = 5, block_size: int =
     # A pair is never more frequent than either of its items (a-priori).
     frequent = item_count.filter(F.col("cnt") >= min_baskets)
     kept = baskets.join(frequent.select("track_id"), "track_id")
-    sizes = kept.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("size"))
-    large = bounded_broadcast(
-        sizes.filter(F.col("size") > block_size).select(
-            "invoice_id", F.least(F.ceil(F.col("size") / block_size), F.lit(max_blocks)).cast("int").alias("blocks")))
-    tagged = kept.join(large, "invoice_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = F.pmod(F.xxhash64("track_id"), F.col("blocks")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    a = tagged.select("invoice_id", F.col("track_id").alias("track_a"), own.alias("ba"), every.alias("bb"))
-    b = tagged.select("invoice_id", F.col("track_id").alias("track_b"), every.alias("ba"), own.alias("bb"))
-    pairs = (a.join(b, ["invoice_id", "ba", "bb"]).filter(F.col("track_a") < F.col("track_b"))
+    # At most 1 / hot_share invoices can be hot, so the list is broadcast.
+    hot = F.broadcast(hot_keys(store.invoice_line, "invoice_id", share=hot_share, sample=hot_sample)
+                      .withColumn("blocks", F.lit(blocks)))
+    tagged = kept.join(hot, "invoice_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    # A track of block h sits in the cells {h, j} for every block j, so two
+    # tracks share exactly the cell {their blocks} (and, in one block, every
+    # cell of that block; only the cell {h, h} counts them).  Both sides of
+    # the self-join are the same rows, so they share one shuffle.
+    cells = (tagged.withColumn("h", F.pmod(F.xxhash64("track_id"), F.col("blocks")).cast("int"))
+             .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("invoice_id", "track_id", "h",
+                     F.least("h", "j").alias("lo"), F.greatest("h", "j").alias("hi")))
+    x, y = cells.alias("x"), cells.alias("y")
+    same_cell = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("invoice_id", "lo", "hi")]
+    owned = ((F.col("x.lo") == F.least("x.h", "y.h")) & (F.col("x.hi") == F.greatest("x.h", "y.h")))
+    pairs = (x.join(y, same_cell[0] & same_cell[1] & same_cell[2])
+             .filter((F.col("x.track_id") < F.col("y.track_id")) & owned)
+             .select(F.col("x.track_id").alias("track_a"), F.col("y.track_id").alias("track_b"))
              .groupBy("track_a", "track_b").agg(F.count(F.lit(1)).alias("together"))
              .filter(F.col("together") >= min_baskets))
     ca = frequent.select(F.col("track_id").alias("track_a"), F.col("cnt").alias("cnt_a"))

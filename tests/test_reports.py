@@ -170,8 +170,8 @@ def test_repair_writes_new_snapshot(spark, tmp_path):
 
 
 def test_copurchase_pairs_same_when_invoices_are_split(spark, sf):
-    # Tiny blocks force every invoice with three or more frequent tracks through the split path.
+    # A tiny hot share over the full sample sends most invoices through the split path.
     whole = sorted(tuple(r) for r in reports.track_copurchase_pairs(spark, folder(sf), min_baskets=2).collect())
     split = sorted(tuple(r) for r in reports.track_copurchase_pairs(
-        spark, folder(sf), min_baskets=2, block_size=2, max_blocks=3).collect())
+        spark, folder(sf), min_baskets=2, hot_share=2e-5, hot_sample=1.0, blocks=3).collect())
     assert whole and split == whole
