@@ -126,33 +126,61 @@ def ancestor_pairs(nodes: DataFrame, depths: DataFrame) -> DataFrame:
     return pairs
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, hot_share: float = 1e-3,
-                         hot_sample: float = 0.01, salt_buckets: int = 64) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as (a, b) edges, repeats allowed.
+
+    Each pass lets every node point to its smallest neighbour, if that is
+    smaller than the node, follows these pointers to their end by doubling,
+    and puts the node reached in place of each node in the edges.  Every node
+    left with an edge then stands for at least two of the pass before, so the
+    number of passes is logarithmic in the graph's size however long its
+    chains are, and there is no limit on it.
+
+    Returns (node, component) for every node of an edge between two different
+    nodes; component is the smallest node of its component.
+    """
+    edges = _cut(edges.select("a", "b").filter(F.col("a") != F.col("b")).distinct())
+    placed = None
+    while not edges.isEmpty():
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        up = _cut(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+                  .select("node", F.least("node", "low").alias("top")))
+        while True:
+            above = up.select(F.col("node").alias("top"), F.col("top").alias("next"))
+            further = _cut(up.join(above, "top").select("node", F.col("next").alias("top"),
+                                                        (F.col("next") != F.col("top")).alias("moved")))
+            up = further.select("node", "top")
+            if further.filter("moved").isEmpty():
+                break
+        if placed is None:
+            placed = up
+        else:
+            again = up.select(F.col("node").alias("top"), F.col("top").alias("next"))
+            placed = _cut(placed.join(again, "top", "left")
+                          .select("node", F.coalesce("next", "top").alias("top")))
+        edges = _cut(edges.join(up.select(F.col("node").alias("a"), F.col("top").alias("x")), "a")
+                     .join(up.select(F.col("node").alias("b"), F.col("top").alias("y")), "b")
+                     .filter(F.col("x") != F.col("y"))
+                     .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    if placed is None:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return placed.select("node", F.col("top").alias("component"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of a bipartite graph given as distinct (left, right) edges.
 
-    Label propagation: every right node starts with its own id as label; each
-    round a left node takes the smallest label of its right nodes and every
-    right node the smallest label among its left nodes.  Labels only shrink,
-    and the loop stops when a round changes none, so each right node ends with
-    the smallest right id of its component.
+    The right nodes of one left node are linked to the smallest of them, which
+    joins the same nodes with one edge for each given edge.
 
-    Returns (right, component) for every right node.
+    Returns (right, component) for every right node; component is the
+    smallest right id of its component.
     """
-    graph = _SkewedEdges(edges, hot_share, hot_sample, salt_buckets)
-    labels = graph.edges.select(F.col("right")).distinct().withColumn("label", F.col("right"))
-    labels = _cut(labels)
-    for _ in range(max_rounds):
-        left = graph.along(labels, "right").groupBy("left").agg(F.min("label").alias("llabel"))
-        new = graph.along(left, "left").groupBy("right").agg(F.min("llabel").alias("label"))
-        new = _cut(new)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "right")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select("right", F.col("label").alias("component"))
+    lowest = edges.groupBy("left").agg(F.min("right").alias("low"))
+    stars = edges.join(lowest, "left").select(F.col("right").alias("a"), F.col("low").alias("b"))
+    found = components(stars).withColumnRenamed("node", "right")
+    return (edges.select("right").distinct().join(found, "right", "left")
+            .select("right", F.coalesce("component", "right").alias("component")))
 
 
 def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
