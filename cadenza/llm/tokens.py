@@ -21,6 +21,10 @@ MAX_PIECES = 1_000_000
 # Marks that often end a word.  After a letter they start a token of their own.
 CLOSING_MARKS = ",.;:!?|$%&*#)"
 
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves and all others from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPELLING = {b: b for b in _VISIBLE} | {b: 0x100 + i for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+
 
 class TextEncoder(dict):
     """Maps a piece of text to the bytes of its token ids, and whole texts to arrays of ids."""
@@ -34,10 +38,19 @@ class TextEncoder(dict):
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.caseless = self.whole("ABC") == self.whole("abc")
         self.marks: dict[str, bytes] = {}
+        self.lead = None
+        for lead in ("Ġ", ""):
+            if all(self._word(lead, x) == self.whole(" " + x) for x in ("house", "trocadero", "été", "qzxv")):
+                self.lead = lead
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def _word(self, lead: str, word: str) -> bytes:
+        """Ids of one word of letters, straight from the model's merges."""
+        spelt = lead + word.encode().decode("latin-1").translate(_SPELLING)
+        return np.array([x.id for x in self.tokenizer.model.tokenize(spelt)], self.dtype).tobytes()
+
     def __missing__(self, piece: str) -> bytes | None:
         """Ids of a piece that follows other text; None if it can't be encoded alone."""
         word = piece.rstrip(CLOSING_MARKS)
@@ -46,8 +59,10 @@ class TextEncoder(dict):
             if marks not in self.marks:
                 self.marks[marks] = self.whole(marks)
             ids = None if self[word] is None else self[word] + self.marks[marks]
-        elif self.caseless and piece.isascii() and not piece.islower() and piece.lower() != piece:
+        elif self.caseless and piece.isascii() and piece.lower() != piece:
             ids = self[piece.lower()]
+        elif self.lead is not None and piece.isalpha() and max(piece) < "\u0100":
+            ids = self._word(self.lead, piece.lower() if self.caseless else piece)
         else:
             bare = piece.removeprefix("\n")
             alone = bare and not bare[0].isspace() and not bare[-1].isspace()
