@@ -1,28 +1,55 @@
-"""Reading and writing binary files next to Spark's own, on any file system that pyarrow opens."""
+"""Tables and binary files of one run, in the folder that all executors share.
+
+Binary files are opened with pyarrow, on any file system that it knows.
+"""
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.sources.store import checkpoint_base, new_run_folder
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's files, under the shared folder of the session."""
-    return new_run_folder(checkpoint_base(spark), name)
+    folder = new_run_folder(checkpoint_base(spark), name)
+    # pyarrow wants file:///a for what Hadoop calls file:/a.
+    return folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and folder[6:7] != "/" else folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the shared folder and read back.
+
+    This cuts the lineage, so a lost executor costs no earlier work, and Spark
+    then plans with the table's true size.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
 
+class NewFile:
+    """A new file in ``folder`` that counts its bytes.  A repeated task gets another name."""
 
-def write_new(folder: str, prefix: str, suffix: str):
-    """An open new file in ``folder`` and its name.  A repeated task gets another name."""
-    from pyarrow import fs
+    def __init__(self, folder: str, suffix: str):
+        from pyarrow import fs
+
+        system, path = fs.FileSystem.from_uri(folder)
+        system.create_dir(path, recursive=True)
+        self.name = uuid.uuid4().hex + suffix
+        self.stream = system.open_output_stream(f"{path}/{self.name}", compression=None)
+        self.size = 0
+
+    def write(self, data: bytes) -> int:
+        """Append ``data`` and return the place where it begins."""
+        self.stream.write(data)
+        self.size += len(data)
+        return self.size - len(data)
 
-    system, path = fs.FileSystem.from_uri(folder)
-    system.create_dir(path, recursive=True)
-    name = f"{prefix}-{uuid.uuid4().hex}{suffix}"
-    return system.open_output_stream(f"{path}/{name}"), name
+    def close(self) -> None:
+        self.stream.close()
 
 
 class RangeReader:
@@ -38,13 +65,8 @@ class RangeReader:
         if name != self.name:
             if self.file is not None:
                 self.file.close()
-            self.name, self.file = name, self.system.open_input_file(os.path.join(self.path, name))
+            self.name, self.file = name, self.system.open_input_file(f"{self.path}/{name}")
         data = self.file.read_at(length, offset)
         if len(data) != length:
             raise OSError(f"{name}: {len(data)} of {length} bytes at {offset}")
         return data
-
-
-def as_uri(folder: str) -> str:
-    """``folder`` as a URI, since pyarrow wants a scheme for anything but an absolute path."""
-    return folder if "://" in folder or folder.startswith("/") else folder.replace("file:/", "file:///", 1)

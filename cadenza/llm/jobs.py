@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import fingerprints, repeats
+from cadenza.llm import archive, fingerprints, leakage, packing, repeats, token_files
+from cadenza.llm.tokens import tokenizer_path
 from cadenza.sources.store import table_path
 
 
@@ -13,6 +14,31 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a web archive and list its records as they read back."""
+    return (archive.archive_pages(read(spark, folder, "pages"), with_payload=False)
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def token_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files and list what reads back."""
+    found = token_files.token_file_round_trip(read(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"),
+                                              end_id=1, with_ids=False)
+    return found.drop("ids")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is in passages that it shares with benchmark items."""
+    found = leakage.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2,048 tokens."""
+    return packing.pack(read(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once each passage of 35 words that occurs twice is gone."""
     left = repeats.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.rows import keyed
 from cadenza.llm.words import NOT_SPACE, Words, ranges, sliding_min, text_slices, window_hashes
 
 GROUP = 6  # words that a minimiser is taken over
@@ -34,11 +35,6 @@ _RUN = np.dtype([("a", "<i8"), ("b", "<i8"), ("word", "<i4"), ("copies", "<i4")]
 _FOUND = np.dtype([("a", "<i8"), ("b", "<i8"), ("word", "<i4"), ("end", "<i4")])
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    """The documents with a 128-bit key of doc_id and text, so that repeated and missing ids do no harm."""
-    return documents.withColumns({"_key_a": F.xxhash64("doc_id", "text"), "_key_b": F.xxhash64("text", F.lit(1), "doc_id")})
-
-
 def _common_groups(documents: DataFrame, total: int) -> np.ndarray:
     """Hashes of word groups in more than COMMON_SHARE of sampled documents, sorted.
 
@@ -195,10 +191,10 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     and has no words.  Rows that repeat are copies of each other and lose
     their windows like any other.
     """
-    keyed = _keyed(documents.drop("n_words", "n_removed").withColumn("text", F.col("text").cast("string")))
-    found = (repeated_ranges(keyed, window).groupBy("_key_a", "_key_b")
+    texts = keyed(documents.drop("n_words", "n_removed").withColumn("text", F.col("text").cast("string")))
+    found = (repeated_ranges(texts, window).groupBy("_key_a", "_key_b")
              .agg(F.collect_list("word").alias("_words"), F.collect_list("end").alias("_ends")))
-    joined = keyed.join(found, ["_key_a", "_key_b"], "left").drop("_key_a", "_key_b")
+    joined = texts.join(found, ["_key_a", "_key_b"], "left").drop("_key_a", "_key_b")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
