@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import archive, fingerprints, leakage, packing, repeats, token_files
+from cadenza.llm import (archive, extraction, fingerprints, language, leakage, neighbours, packing, quality, repeats,
+                         token_files)
 from cadenza.llm.tokens import tokenizer_path
 from cadenza.sources.store import table_path
 
@@ -20,6 +21,12 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = extraction.extract(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def token_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents to compressed files and list what reads back."""
     found = token_files.token_file_round_trip(read(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"),
@@ -46,6 +53,36 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def document_part(parts: int) -> F.Column:
+    """The part of the corpus that a document is in, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of those with a known one."""
+    documents = read(spark, folder, "documents").select("doc_id", "text", "lang", (document_part(5) == 0).alias("held_out"))
+    model = language.learn(documents.filter("not held_out"))
+    return language.identify(documents.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is a multiple of 20."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is a good one, learnt from three quarters of the labelled ones and the rest of the web text."""
+    documents = read(spark, folder, "documents").select("doc_id", "text", (document_part(4) == 2).alias("held_out"))
+    labels = read(spark, folder, "labels").select("doc_id", "quality").filter((document_part(4) != 2) & F.col("quality").isNotNull())
+    prior = labels.agg(F.avg("quality")).first()[0]
+    shown = documents.filter("not held_out")
+    good = shown.join(labels.filter("quality = 1"), "doc_id", "left_semi")
+    model = quality.learn(good, shown, prior) if prior else None
+    rated = quality.rate(documents, model)
+    return rated.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of documents that it belongs to."""
     found = fingerprints.near_duplicates(read(spark, folder, "documents"))

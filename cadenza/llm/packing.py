@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.files import stored
+from cadenza.llm.rows import schema_with
 from cadenza.llm.tokens import encoder, texts_of
 
 MAX_STEPS = 20_000  # fillings that the search may try; then the best solution so far stands
@@ -208,7 +209,7 @@ def pack(documents: DataFrame, tokenizer: str, room: int = 2048, end_id: int = 0
             kept = [batch.column(x) for x in columns]
             yield pa.record_batch([*kept, pa.array(sequence), pa.array(offset)], [*columns, "sequence_id", "offset"])
 
-    return numbered.mapInArrow(place, found.schema.add("sequence_id", "long").add("offset", "long"))
+    return numbered.mapInArrow(place, schema_with(found, "sequence_id long, offset long"))
 
 
 def _places(plan: Plan) -> dict[int, np.ndarray]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.rows import keyed
+from cadenza.llm.rows import keyed, schema_with
 from cadenza.llm.words import NOT_SPACE, Words, ranges, sliding_min, text_slices, window_hashes
 
 GROUP = 6  # words that a minimiser is taken over
@@ -210,8 +210,7 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns | {"n_words": pa.array(counts, pa.int64()),
                                                         "n_removed": pa.array(gone, pa.int64())})
 
-    schema = joined.drop("_words", "_ends").schema.add("n_words", "long").add("n_removed", "long")
-    return joined.mapInArrow(cut, schema)
+    return joined.mapInArrow(cut, schema_with(joined.drop("_words", "_ends"), "n_words long, n_removed long"))
 
 
 def _without(text: str, begin: list[int] | None, end: list[int] | None) -> tuple[str, int, int]:

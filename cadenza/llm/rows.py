@@ -1,11 +1,17 @@
-"""Keys for rows of text."""
+"""Keys for rows of text, and schemas of tables that gain columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def keyed(documents: DataFrame) -> DataFrame:
     """The documents with a 128-bit key of doc_id and text, so that repeated and missing ids do no harm."""
     return documents.withColumns({"_key_a": F.xxhash64("doc_id", "text"), "_key_b": F.xxhash64("text", F.lit(1), "doc_id")})
+
+
+def schema_with(df: DataFrame, more: str) -> StructType:
+    """The schema of ``df`` and then the columns that ``more`` declares."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
