@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.files import NewFile, RangeReader, run_folder, stored
+from cadenza.llm.rows import small_batches
 
 FILE_BYTES = 1 << 30  # a file ends with the record that reaches this size
 TASK_BYTES = 16 << 20  # of records, read by one task
@@ -74,7 +75,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
         if out:
             out.close()
 
-    return stored(pages.join(revisits, ["page_id", "sha1"], "left").mapInArrow(write, INDEX), "archive-index")
+    return stored(pages.join(revisits, ["page_id", "sha1"], "left").transform(small_batches).mapInArrow(write, INDEX), "archive-index")
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
@@ -119,7 +120,7 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
                     ("url", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
                     ("payload", pa.binary())]))
 
-    return places.mapInArrow(read, RECORDS)
+    return places.transform(small_batches).mapInArrow(read, RECORDS)
 
 
 def _runs(places: list[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, int]]]:

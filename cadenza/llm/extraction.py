@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.layouts import made_up_page
 from cadenza.llm.markup import Block, blocks
-from cadenza.llm.rows import schema_with
+from cadenza.llm.rows import schema_with, small_batches
 from cadenza.llm.tokens import texts_of
 
 PATH_SLOTS, WORD_SLOTS, NUMBERS = 320, 32, 5
@@ -198,4 +198,4 @@ def extract(pages: DataFrame, labeller: BlockLabeller | None = None) -> DataFram
                 columns = dict(zip(part.schema.names, part.columns)) | {"text": pa.array(texts, pa.string())}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return kept.mapInArrow(scan, schema_with(kept, "text string"))
+    return kept.transform(small_batches).mapInArrow(scan, schema_with(kept, "text string"))

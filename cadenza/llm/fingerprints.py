@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.rows import small_batches
 from cadenza.operators.graph import components
 
 # Fingerprints in a tile, about; a pair of tiles is compared in one go.
@@ -52,7 +53,7 @@ def fingerprints(documents: DataFrame, shingle: int = 4, seed: int = 42) -> Data
                                   ["doc_id", "fingerprint"])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(scan, "doc_id long, fingerprint long")
+    return texts.transform(small_batches).mapInArrow(scan, "doc_id long, fingerprint long")
 
 
 def close_links(prints: DataFrame, distance: int = 4) -> DataFrame:
@@ -85,7 +86,7 @@ def close_links(prints: DataFrame, distance: int = 4) -> DataFrame:
                 a, b = (x.values.to_numpy().view(np.uint64) for x in (left, right))
                 yield pa.record_batch(_forest(a, b, distance), ["a", "b"])
 
-    return pairs.repartition(F.xxhash64("prints", "others")).mapInArrow(compare, "a long, b long")
+    return pairs.repartition(F.xxhash64("prints", "others")).transform(small_batches).mapInArrow(compare, "a long, b long")
 
 
 def _forest(a: np.ndarray, b: np.ndarray, distance: int) -> list[pa.Array]:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.rows import schema_with
+from cadenza.llm.rows import schema_with, small_batches
 from cadenza.llm.tokens import texts_of
 from cadenza.llm.words import ranges, text_slices
 
@@ -181,4 +181,4 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
                 yield pa.record_batch([*part.columns, pa.array(found, pa.string()), pa.array(scores)],
                                       [*part.schema.names, "lang_pred", "score"])
 
-    return kept.mapInArrow(predict, schema_with(kept, "lang_pred string, score double"))
+    return kept.transform(small_batches).mapInArrow(predict, schema_with(kept, "lang_pred string, score double"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.files import stored
-from cadenza.llm.rows import keyed
+from cadenza.llm.rows import keyed, small_batches
 from cadenza.llm.words import LETTER_OR_DIGIT, Words, sliding_min, text_slices, window_hashes
 
 MAP_BITS = 24  # the bit map of known fingerprints has 1 << MAP_BITS bits, whatever the benchmark's size
@@ -50,7 +50,7 @@ def _item_windows(benchmark: DataFrame, span: int, gram: int) -> DataFrame:
                                       ["item_id", "width", "print", "window"])
 
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    return stored(items.mapInArrow(scan, "item_id string, width int, print long, window long").distinct(), "item-windows")
+    return stored(items.transform(small_batches).mapInArrow(scan, "item_id string, width int, print long, window long").distinct(), "item-windows")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, span: int = 10, gram: int = 5) -> DataFrame:
@@ -94,7 +94,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, span: int = 10, gram:
                                       ["_key_a", "_key_b", "doc_id", "n_words", "hits"])
 
     texts = keyed(documents.select("doc_id", F.col("text").cast("string")))
-    scanned = stored(texts.mapInArrow(scan, "_key_a long, _key_b long, doc_id long, n_words long, "
+    scanned = stored(texts.transform(small_batches).mapInArrow(scan, "_key_a long, _key_b long, doc_id long, n_words long, "
                                       "hits array<struct<word: int, width: int, print: long, window: long>>"), "scanned")
     key = ["_key_a", "_key_b"]
     shared = (scanned.filter(F.size("hits") > 0).select(*key, F.inline("hits")).join(items, ["print", "width", "window"])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.files import stored
-from cadenza.llm.rows import schema_with
+from cadenza.llm.rows import schema_with, small_batches
 from cadenza.llm.tokens import encoder, texts_of
 
 MAX_STEPS = 20_000  # fillings that the search may try; then the best solution so far stands
@@ -167,7 +167,7 @@ def pieces(documents: DataFrame, tokenizer: str, room: int, end_id: int) -> Data
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return texts.transform(small_batches).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def pack(documents: DataFrame, tokenizer: str, room: int = 2048, end_id: int = 0) -> DataFrame:
@@ -209,7 +209,7 @@ def pack(documents: DataFrame, tokenizer: str, room: int = 2048, end_id: int = 0
             kept = [batch.column(x) for x in columns]
             yield pa.record_batch([*kept, pa.array(sequence), pa.array(offset)], [*columns, "sequence_id", "offset"])
 
-    return numbered.mapInArrow(place, schema_with(found, "sequence_id long, offset long"))
+    return numbered.transform(small_batches).mapInArrow(place, schema_with(found, "sequence_id long, offset long"))
 
 
 def _places(plan: Plan) -> dict[int, np.ndarray]:

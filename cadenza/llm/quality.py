@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.rows import schema_with
+from cadenza.llm.rows import schema_with, small_batches
 from cadenza.llm.tokens import texts_of
 
 SAMPLE_TEXTS = 20_000  # unlabelled texts to learn from, about, and at most as many good ones
@@ -95,7 +95,7 @@ def _described(texts: DataFrame, sample: int) -> np.ndarray:
             yield pa.record_batch([pa.array([describe(x) for x in texts_of(batch.column(0))], pa.list_(pa.float32()))], ["x"])
 
     chance = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) / (1 << 30)
-    rows = texts.select("text").filter(chance <= share).mapInArrow(scan, "x array<float>").toArrow()
+    rows = texts.select("text").filter(chance <= share).transform(small_batches).mapInArrow(scan, "x array<float>").toArrow()
     width = len(describe(""))
     return np.array(rows.column("x").combine_chunks().flatten()).reshape(-1, width)
 
@@ -123,4 +123,4 @@ def rate(documents: DataFrame, model: QualityModel | None) -> DataFrame:
             scores = model.score(np.array([describe(x) for x in texts])) if model and texts else np.full(len(texts), 0.5)
             yield pa.record_batch([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
 
-    return kept.mapInArrow(scan, schema_with(kept, "score double"))
+    return kept.transform(small_batches).mapInArrow(scan, schema_with(kept, "score double"))

@@ -22,13 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.rows import keyed, schema_with
+from cadenza.llm.files import stored
+from cadenza.llm.rows import keyed, schema_with, small_batches
 from cadenza.llm.words import NOT_SPACE, Words, ranges, sliding_min, text_slices, window_hashes
 
-GROUP = 6  # words that a minimiser is taken over
-BUCKET_BYTES = 4 << 20  # text for each bucket, before packing
+GROUP = 4  # words that a minimiser is taken over
+BUCKET_BYTES = 2 << 20  # text for each bucket, before packing
 COMMON_SHARE = 0.002  # a group in more than this share of sampled documents is common
-SAMPLE = 20_000  # documents in the sample, about; it only spreads work and changes no result
+SAMPLE = 5_000  # documents in the sample, about; it only spreads work and changes no result
+
+SLOTS = 1 << 20  # hashed document keys that are broadcast at most
 
 _TOP = np.uint64(1 << 63)
 _RUN = np.dtype([("a", "<i8"), ("b", "<i8"), ("word", "<i4"), ("copies", "<i4")])
@@ -55,7 +58,7 @@ def _common_groups(documents: DataFrame, total: int) -> np.ndarray:
                 yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], ["group", "n"])
 
     limit = max(3, math.ceil(COMMON_SHARE * min(total, SAMPLE)))
-    rows = (picked.mapInArrow(scan, "group long, n long").groupBy("group").agg(F.sum("n").alias("n"))
+    rows = (picked.transform(small_batches).mapInArrow(scan, "group long, n long").groupBy("group").agg(F.sum("n").alias("n"))
             .filter(F.col("n") > limit).select("group").toArrow().column(0).to_numpy())
     return np.sort(rows.view(np.uint64))
 
@@ -67,15 +70,18 @@ def _pack(window: int, buckets: int, common: np.ndarray):
     longest = window - GROUP + 1  # windows that can share the place of a minimiser
 
     def runs(part: pa.RecordBatch) -> tuple[bytes, list[tuple]]:
-        """The words of a batch with one space after each, and its runs: bucket, start and end there, row, words."""
+        """The words of a batch with single spaces between them, and its runs: bucket, start and end there, row, words."""
         words = Words(part.column("text"), NOT_SPACE)
         total = len(words.start)
         if total < window:
             return b"", []
-        size = words.end - words.start + 1
-        start = np.cumsum(size) - size
-        text = np.append(words.data, np.uint8(0x20))[ranges(words.start, size)]
-        text[start + size - 1] = 0x20
+        # One space stays between words.  Runs never reach across rows, which may have none between them.
+        word = NOT_SPACE[words.data]
+        kept = word.copy()
+        kept[1:] |= word[:-1]
+        start = np.cumsum(kept, dtype=np.int32)[words.start] - 1
+        text = np.where(word, words.data, np.uint8(0x20))[kept]
+        end_ = start + (words.end - words.start)
         groups = window_hashes(words.hashes(), GROUP)
         if len(common):
             at = np.searchsorted(common, groups)
@@ -99,13 +105,13 @@ def _pack(window: int, buckets: int, common: np.ndarray):
         mixed = (least[begin] * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)
         row = words.row[begin]
         return text.tobytes(), list(zip((mixed % np.uint64(buckets)).tolist(), start[begin].tolist(),
-                                        (start[end - 1] + size[end - 1] - 1).tolist(), row.tolist(),
+                                        end_[end - 1].tolist(), row.tolist(),
                                         (begin - words.first[row]).tolist(), (end - words.first[row]).tolist()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            for part in text_slices(batch, "text", 16 << 20):
+            for part in text_slices(batch, "text", 5 << 20):
                 seen: dict[bytes, list] = {}
                 found: dict[int, list] = {}
                 a, b = (part.column(x).to_pylist() for x in ("_key_a", "_key_b"))
@@ -174,7 +180,7 @@ def repeated_ranges(documents: DataFrame, window: int = 35) -> DataFrame:
     size = documents.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("size")).first()
     buckets = max(1, math.ceil((size["size"] or 0) / BUCKET_BYTES))
     texts = documents.select("_key_a", "_key_b", F.coalesce("text", F.lit("")).alias("text"))
-    packed = texts.mapInArrow(_pack(window, buckets, _common_groups(texts, size["n"])),
+    packed = texts.transform(small_batches).mapInArrow(_pack(window, buckets, _common_groups(texts, size["n"])),
                               "bucket long, texts binary, runs binary, found binary")
     return packed.groupBy("bucket").applyInArrow(_count(window), "_key_a long, _key_b long, word int, end int")
 
@@ -194,7 +200,14 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     texts = keyed(documents.drop("n_words", "n_removed").withColumn("text", F.col("text").cast("string")))
     found = (repeated_ranges(texts, window).groupBy("_key_a", "_key_b")
              .agg(F.collect_list("word").alias("_words"), F.collect_list("end").alias("_ends")))
-    joined = texts.join(found, ["_key_a", "_key_b"], "left").drop("_key_a", "_key_b")
+    found = stored(found, "repeated-ranges")
+    # Most documents lose nothing.  Their texts needn't be shuffled to find that out.
+    slot = F.pmod("_key_a", F.lit(SLOTS)).alias("_slot")
+    slots = F.broadcast(found.select(slot).distinct())
+    placed = texts.withColumn("_slot", slot)
+    joined = (placed.join(slots, "_slot", "left_semi").join(found, ["_key_a", "_key_b"], "left")
+              .unionByName(placed.join(slots, "_slot", "left_anti"), allowMissingColumns=True)
+              .drop("_key_a", "_key_b", "_slot"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,7 +223,7 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns | {"n_words": pa.array(counts, pa.int64()),
                                                         "n_removed": pa.array(gone, pa.int64())})
 
-    return joined.mapInArrow(cut, schema_with(joined.drop("_words", "_ends"), "n_words long, n_removed long"))
+    return joined.transform(small_batches).mapInArrow(cut, schema_with(joined.drop("_words", "_ends"), "n_words long, n_removed long"))
 
 
 def _without(text: str, begin: list[int] | None, end: list[int] | None) -> tuple[str, int, int]:

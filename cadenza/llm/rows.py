@@ -15,3 +15,16 @@ def keyed(documents: DataFrame) -> DataFrame:
 def schema_with(df: DataFrame, more: str) -> StructType:
     """The schema of ``df`` and then the columns that ``more`` declares."""
     return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df`` itself, for a session that sends long texts to Python.
+
+    Spark sends 10,000 rows at a time by default, which can be hundreds of
+    megabytes of text.  Unless the session has another number, it is 1,000
+    from here on.
+    """
+    name, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", df.sparkSession.conf
+    if conf.get(name) == "10000":
+        conf.set(name, "1000")
+    return df

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.entropy import BLOCK, Coder, frequencies
 from cadenza.llm.files import NewFile, RangeReader, run_folder, stored
+from cadenza.llm.rows import small_batches
 from cadenza.llm.tokens import encoder, texts_of
 
 FILE_TEXT = 16 << 20  # bytes of text whose ids go to one file, about
@@ -38,7 +39,7 @@ def id_counts(documents: DataFrame, tokenizer: str) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    rows = documents.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    rows = documents.select("text").transform(small_batches).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(max(rows.column("id").to_pylist(), default=-1) + 1, np.int64)
     counts[rows.column("id").to_numpy()] = rows.column("n").to_numpy()
     return counts
@@ -89,7 +90,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, folder:
         yield pa.RecordBatch.from_pylist([{"file": out.name, "size": out.size, "blocks": blocks, "first_doc": first,
                                            "n_tokens": sum(lengths)}])
 
-    return stored(ordered.mapInArrow(write, INDEX), "token-index"), scaled
+    return stored(ordered.transform(small_batches).mapInArrow(write, INDEX), "token-index"), scaled
 
 
 def read_token_files(index: DataFrame, scaled: np.ndarray, folder: str, with_ids: bool = True) -> DataFrame:
@@ -109,7 +110,7 @@ def read_token_files(index: DataFrame, scaled: np.ndarray, folder: str, with_ids
             for row in batch.to_pylist():
                 yield from _documents(reader, coder, row, with_ids)
 
-    return placed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    return placed.transform(small_batches).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
 
 
 def _documents(reader: RangeReader, coder: Coder, row: dict, with_ids: bool) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Distinct pieces remembered in each Python process; later ones are encoded each time.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 300_000
 
 # Marks that often end a word.  After a letter they start a token of their own.
 CLOSING_MARKS = ",.;:!?|$%&*#)"
