@@ -11,12 +11,13 @@ encoding the whole text.
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
 
 # Distinct pieces remembered in each Python process; later ones are encoded each time.
-MAX_PIECES = 300_000
+MAX_PIECES = 600_000
 
 # Marks that often end a word.  After a letter they start a token of their own.
 CLOSING_MARKS = ",.;:!?|$%&*#)"
@@ -36,6 +37,7 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.model = self.tokenizer.model
         self.caseless = self.whole("ABC") == self.whole("abc")
         self.marks: dict[str, bytes] = {}
         self.lead = None
@@ -44,12 +46,12 @@ class TextEncoder(dict):
                 self.lead = lead
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return array(self.dtype.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, lead: str, word: str) -> bytes:
         """Ids of one word of letters, straight from the model's merges."""
-        spelt = lead + word.encode().decode("latin-1").translate(_SPELLING)
-        return np.array([x.id for x in self.tokenizer.model.tokenize(spelt)], self.dtype).tobytes()
+        spelt = lead + (word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLING))
+        return array(self.dtype.char, [x.id for x in self.model.tokenize(spelt)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes | None:
         """Ids of a piece that follows other text; None if it can't be encoded alone."""
@@ -61,7 +63,7 @@ class TextEncoder(dict):
             ids = None if self[word] is None else self[word] + self.marks[marks]
         elif self.caseless and piece.isascii() and piece.lower() != piece:
             ids = self[piece.lower()]
-        elif self.lead is not None and piece.isalpha() and max(piece) < "\u0100":
+        elif self.lead is not None and piece.isalpha() and (piece.isascii() or max(piece) < "\u0100"):
             ids = self._word(self.lead, piece.lower() if self.caseless else piece)
         else:
             bare = piece.removeprefix("\n")
