@@ -6,6 +6,8 @@ whole-stage code generation; none of them calls Python per row.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,9 +31,22 @@ def line_revenue(price: str | Column = "unit_price", qty: str | Column = "quanti
     return (_col(price) * _col(qty)).cast(T.DecimalType(29, 2))
 
 
+def rounded_quotient(part: Column, whole: Column, scale: int = 2) -> Column:
+    """part / whole rounded once, half away from zero; NULL for a zero whole.
+
+    Decimal division rounds to a few more places first, which can turn a value
+    just below a half into one.  The result is then a step too far from zero,
+    and multiplying back shows it exactly.
+    """
+    step, size, by = F.lit(decimal.Decimal(1).scaleb(-scale)), F.abs(part), F.abs(whole)
+    near = F.round(F.try_divide(size, by), scale)
+    exact = F.when((near - step / 2) * by > size, near - step).otherwise(near)
+    return F.when((part < 0) != (whole < 0), -exact).otherwise(exact)
+
+
 def percent(part: Column, whole: Column, scale: int = 2) -> Column:
     """100 x part / whole, rounded half away from zero, NULL for a zero whole."""
-    return F.round(F.try_divide(part * F.lit(100), whole), scale).cast(T.DecimalType(10, scale))
+    return rounded_quotient(part * F.lit(100), whole, scale).cast(T.DecimalType(10, scale))
 
 
 def ratio_double(part: Column, whole: Column) -> Column:

@@ -17,6 +17,7 @@ node is absorbed there.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -183,8 +184,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select("right", F.coalesce("component", "right").alias("component")))
 
 
-def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
-                       max_rounds: int = 1000, hot_share: float = 1e-3, hot_sample: float = 0.01,
+def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-6,
+                       hot_share: float = 1e-3, hot_sample: float = 0.01,
                        salt_buckets: int = 64) -> DataFrame:
     """Stationary random-walk score of every node of an undirected bipartite graph.
 
@@ -194,10 +195,10 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
 
     Each sweep updates the right side from the left scores and then the left
     side from the new right scores (Gauss-Seidel), which converges about
-    twice as fast as updating both from the old scores.  It stops when the
-    total change of a sweep is below ``rel_tol`` times the smallest possible
-    score (1 - d) / N, which bounds every node's relative error well under
-    ``rel_tol`` x 10.
+    twice as fast as updating both from the old scores.  It stops when
+    no node's score has changed by more than ``rel_tol`` of itself since the
+    last check, a test that doesn't depend on the number of nodes.  The change
+    shrinks by a constant factor with each sweep, so this always happens.
 
     Returns (side, node, score) with side 'left' or 'right'.
     """
@@ -206,7 +207,6 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     right_deg = _cut(graph.edges.groupBy("right").agg(F.count(F.lit(1)).alias("deg")))
     n = left_deg.count() + right_deg.count()
     base = (1.0 - damping) / n
-    tol = rel_tol * base
     ls = left_deg.withColumn("score", F.lit(1.0 / n))
     rs = right_deg.withColumn("score", F.lit(1.0 / n))
 
@@ -217,7 +217,7 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
             dst_key, "deg", (F.lit(base) + damping * F.col("inflow")).alias("score"))
 
     kept_l, kept_r = ls, rs
-    for sweep in range(1, max_rounds + 1):
+    for sweep in itertools.count(1):
         rs = spread(ls, "left", right_deg, "right")
         ls = spread(rs, "right", left_deg, "left")
         if sweep % CHECKPOINT_EVERY:
@@ -226,14 +226,12 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
         # last cut, which is at least the change of the last sweep.
         rs, ls = _cut(rs), _cut(ls)
         change = (ls.join(kept_l.select("left", F.col("score").alias("old")), "left")
-                  .select(F.abs(F.col("score") - F.col("old")).alias("d"))
+                  .select((F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("d"))
                   .unionByName(rs.join(kept_r.select("right", F.col("score").alias("old")), "right")
-                               .select(F.abs(F.col("score") - F.col("old")).alias("d")))
-                  .agg(F.sum("d")).first()[0] or 0.0)
+                               .select((F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("d")))
+                  .agg(F.max("d")).first()[0] or 0.0)
         kept_l, kept_r = ls, rs
-        if change < tol:
+        if change < rel_tol:
             break
-    else:
-        raise RuntimeError("random-walk scores did not converge")
     return (ls.select(F.lit("left").alias("side"), F.col("left").alias("node"), "score")
             .unionByName(rs.select(F.lit("right").alias("side"), F.col("right").alias("node"), "score")))

@@ -42,19 +42,24 @@ def hot_keys(df: DataFrame, key: str, share: float = 1e-3, sample: float = 0.01,
 
 
 def skew_aware_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    share: float = 1e-3) -> DataFrame:
+                    share: float = 1e-3, keys: DataFrame | None = None) -> DataFrame:
     """Join a large fact table to a dimension keyed by ``key`` (one row per key).
 
     Rows of the few keys holding more than ``share`` of the facts (a hit
     track) are joined against a broadcast copy of just those dimension rows,
     so no single task receives all of a hot key's rows.  All other rows go
     through an ordinary shuffle join.  ``how`` is ``inner`` or ``left``.
+    ``keys`` names the hot keys where they can be had more cheaply than from a
+    sample of ``fact``, for instance from the table that it was joined from.
     """
     if how not in ("inner", "left"):
         raise ValueError(how)
-    hot = F.broadcast(hot_keys(fact, key, share).withColumn("_hot", F.lit(True)))
-    tagged = fact.join(hot, key, "left")
-    hot_dim = F.broadcast(dim.join(hot.select(key), key))
-    hot_rows = tagged.filter(F.col("_hot")).drop("_hot").join(hot_dim, key, how)
-    cold_rows = tagged.filter(F.col("_hot").isNull()).drop("_hot").join(dim, key, how)
-    return hot_rows.unionByName(cold_rows)
+    # Held as literals, so that both parts of the facts are split alike
+    # whatever is computed again.
+    found = keys if keys is not None else hot_keys(fact, key, share)
+    hot = [r[0] for r in found.filter(F.col(key).isNotNull()).collect()]  # 1 / share at most
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_rows = fact.filter(is_hot).join(F.broadcast(dim.filter(F.col(key).isin(hot))), key, how)
+    return hot_rows.unionByName(fact.filter(~is_hot).join(dim, key, how))

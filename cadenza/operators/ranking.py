@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.joins import bounded_broadcast
+
 
 def ranked_top_k(df: DataFrame, measure: str, k: int, tie_keys: Sequence[str],
                  rank_col: str, method: str = "rank") -> DataFrame:
@@ -84,5 +86,6 @@ def global_rank(df: DataFrame, measure: str, descending: bool = False, out: str
                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     ranks = (within.join(F.broadcast(offsets), "_pid")
              .select(F.col(measure).alias("_v"), (F.lit(1) + F.col("_off") + F.col("_before"))
-                     .cast("int").alias(out)))
-    return df.join(ranks, df[measure].eqNullSafe(ranks["_v"])).drop("_v")
+                     .alias(out)))
+    # A value that many rows share means few values, which are then broadcast.
+    return df.join(bounded_broadcast(ranks), df[measure].eqNullSafe(ranks["_v"])).drop("_v")

@@ -43,8 +43,9 @@ def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,
     gap = F.timestamp_diff("MICROSECOND", prev, F.col(ts))
     ev = ev.withColumn("_starts", prev.isNull() | (gap > F.lit(gap_us)))
 
-    # Latest session start at or before each event within the bucket ...
-    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Latest session start at or before each event within the bucket, events of
+    # the same time included ...
+    upto = inner.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.withColumn("_start_here", F.max(F.when(F.col("_starts"), F.col(ts))).over(upto))
     # ... and, for events before the bucket's first start, the latest start of
     # any earlier bucket of the key.

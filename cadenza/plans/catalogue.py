@@ -179,7 +179,7 @@ def artist_monthly_trend(store: Store) -> DataFrame:
                  .groupBy("track_id", "month")
                  .agg(F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units")))
     t = store.track.select("track_id", "album_id")
-    al = store.album.select("album_id", "artist_id")
+    al = store.album.filter(F.col("artist_id").isNotNull()).select("album_id", "artist_id")
     per = (per_track.join(t, "track_id").join(al, "album_id")
            .groupBy("artist_id", "month")
            .agg(F.sum("revenue").cast(SUM_MONEY).alias("revenue"),

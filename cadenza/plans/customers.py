@@ -14,28 +14,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions.columns import SUM_MONEY, full_name, line_revenue
-from cadenza.operators.joins import bounded_broadcast
+from cadenza.functions.columns import SUM_MONEY, full_name, line_revenue, rounded_quotient
+from cadenza.operators.joins import bounded_broadcast, hot_keys, skew_aware_join
 from cadenza.operators.ranking import global_rank
-from cadenza.plans.common import catalogue, distinct_lines
+from cadenza.plans.common import HEADER, catalogue, distinct_lines, line_amount
 from cadenza.sources.store import Store
 
 
 def _invoice_lines_left(store: Store) -> DataFrame:
     """Every invoice with its lines (repeats kept); an invoice without lines keeps
     one row whose line columns are NULL."""
-    lines = store.invoice_line.select("invoice_id", "track_id", "quantity")
+    lines = store.invoice_line.select("invoice_id", "track_id", "unit_price", "quantity")
     inv = store.invoice.select("invoice_id", "customer_id", "total")
     return inv.join(lines, "invoice_id", "left")
 
 
-def customer_track_sales(store: Store) -> DataFrame:
-    """Quantity and header sales per (customer full name, track name), every customer included."""
+def customer_track_sales(store: Store, measure: str = HEADER) -> DataFrame:
+    """Quantity and sales per (customer full name, track name), every customer included."""
     per = (_invoice_lines_left(store).filter(F.col("customer_id").isNotNull())
            .groupBy("customer_id", "track_id")
-           .agg(F.sum("quantity").alias("q"), F.sum("total").alias("s")))
+           .agg(F.sum("quantity").alias("q"), F.sum(line_amount(measure)).alias("s")))
     t = store.track.select("track_id", F.col("name").alias("track_name"))
-    named = per.join(t, "track_id", "left").drop("track_id")
+    hot = hot_keys(store.invoice_line, "track_id")
+    named = skew_aware_join(per, t, "track_id", "left", keys=hot).drop("track_id")
     c = store.store_customer.select("customer_id", full_name().alias("full_name"))
     return (c.join(named, "customer_id", "left")
             .groupBy("full_name", "track_name")
@@ -78,7 +79,7 @@ def multi_genre_customers(store: Store, min_genres: int = 3) -> DataFrame:
              .select("customer_id", "track_id").distinct())
     t = store.track.select("track_id", "genre_id")
     g = bounded_broadcast(store.genre.select("genre_id"))
-    per = (pairs.join(t, "track_id").join(g, "genre_id")
+    per = (skew_aware_join(pairs, t, "track_id", "inner", keys=hot_keys(store.invoice_line, "track_id")).join(g, "genre_id")
            .groupBy("customer_id")
            .agg(F.countDistinct("genre_id").alias("genre_count"),
                 F.count(F.lit(1)).alias("track_count")))
@@ -88,13 +89,13 @@ def multi_genre_customers(store: Store, min_genres: int = 3) -> DataFrame:
             .orderBy(F.col("genre_count").desc()))
 
 
-def customer_affinity(store: Store) -> DataFrame:
-    """Quantity and header sales per (customer, artist name, genre name), every invoice included."""
+def customer_affinity(store: Store, measure: str = HEADER) -> DataFrame:
+    """Quantity and sales per (customer, artist name, genre name), every invoice included."""
     per = (_invoice_lines_left(store).groupBy("customer_id", "track_id")
-           .agg(F.sum("quantity").alias("q"), F.sum("total").alias("s")))
+           .agg(F.sum("quantity").alias("q"), F.sum(line_amount(measure)).alias("s")))
     cat = catalogue(store, album="left", artist="left", genre="left").select(
         "track_id", "artist_name", "genre_name")
-    named = per.join(cat, "track_id", "left")
+    named = skew_aware_join(per, cat, "track_id", "left", keys=hot_keys(store.invoice_line, "track_id"))
     c = store.store_customer.select(F.col("customer_id").alias("cid"), "first_name", "last_name")
     joined = named.join(c, named["customer_id"] == c["cid"], "left")
     return (joined.groupBy(F.col("cid").alias("customer_id"), "first_name", "last_name",
@@ -128,7 +129,7 @@ def customer_lifetime_value(store: Store, as_of: dt.date | None = dt.date(2026,
     c = store.store_customer.select("customer_id", full_name().alias("customer"))
     return (per.join(c, "customer_id")
             .select("customer_id", "customer", "tenure_days", "purchase_frequency", "total_spent",
-                    F.round(F.try_divide(F.col("total_spent"), F.col("purchase_frequency")), 2)
+                    rounded_quotient(F.col("total_spent"), F.col("purchase_frequency").cast(T.DecimalType(20, 0)))
                     .cast(SUM_MONEY).alias("avg_order_value"),
                     F.datediff(today, F.col("last_day")).alias("days_since_last_purchase"))
             .orderBy(F.col("days_since_last_purchase").desc_nulls_last()))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions.columns import SUM_MONEY, full_name, line_revenue, money_sum, ratio_double
+from cadenza.functions.columns import SUM_MONEY, full_name, line_revenue, money_sum, ratio_double, rounded_quotient
 from cadenza.plans.common import distinct_lines
 from cadenza.operators.ranking import rank_within
 from cadenza.sources.store import Store
@@ -75,11 +75,11 @@ def country_spend_summary(store: Store) -> DataFrame:
         F.count(F.lit(1)).alias("no_of_customers")))
     return (g.select(
         "country",
-        F.round(F.try_divide(F.col("lines"), F.col("invoices")), 0).cast(T.DecimalType(38, 0))
+        rounded_quotient(F.col("lines"), F.col("invoices").cast(T.DecimalType(20, 0)), 0).cast(T.DecimalType(38, 0))
         .alias("average_tracks_per_customer"),
         "total_spent",
         "no_of_customers",
-        F.round(F.try_divide(F.col("total_spent"), F.col("no_of_customers")), 2).cast(SUM_MONEY)
+        rounded_quotient(F.col("total_spent"), F.col("no_of_customers").cast(T.DecimalType(20, 0))).cast(SUM_MONEY)
         .alias("avg_total_spent"))
         .orderBy(F.col("avg_total_spent").desc_nulls_last()))
 

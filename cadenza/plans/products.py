@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import SUM_MONEY, line_revenue, percent
-from cadenza.operators.joins import bounded_broadcast, one_row, skew_aware_join
-from cadenza.operators.ranking import rank_all, ranked_top_k
-from cadenza.plans.common import HEADER, catalogue, line_amount, per_track, sales_lines
+from cadenza.operators.joins import bounded_broadcast, hot_keys, one_row, skew_aware_join
+from cadenza.operators.ranking import rank_all, rank_within, ranked_top_k
+from cadenza.plans.common import HEADER, catalogue, per_track, sales_lines
 from cadenza.sources.store import Store
 
 
@@ -79,13 +79,8 @@ def top_albums(store: Store, country: str = "USA", k: int = 3, measure: str = HE
     k returned rows.
     """
     cust = store.store_customer.filter(F.col("country") == country).select("customer_id")
-    # Lines are summed per (customer, track) before the customer filter is
-    # joined, so a very active customer is a bounded number of rows there.
-    per_cust = (sales_lines(store).groupBy("customer_id", "track_id")
-                .agg(F.sum(line_amount(measure)).alias("sales"), F.sum("quantity").alias("units")))
-    tracks = (per_cust.join(cust, "customer_id").groupBy("track_id")
-              .agg(F.sum("sales").alias("sales"), F.sum("units").alias("units")))
-    named = tracks.join(catalogue(store), "track_id")
+    inv = store.invoice.join(cust, "customer_id", "left_semi")
+    named = per_track(sales_lines(store, inv), measure).join(catalogue(store), "track_id")
     groups = named.groupBy(F.col("album_name"), "artist_name", "genre_name").agg(
         F.sum("sales").cast(SUM_MONEY).alias("total_sales"),
         F.sum("units").cast("bigint").alias("total_quantity"))
@@ -95,6 +90,19 @@ def top_albums(store: Store, country: str = "USA", k: int = 3, measure: str = HE
                       "sales_rank")
 
 
+def artist_rank_within_genre(store: Store, country: str = "USA", measure: str = HEADER) -> DataFrame:
+    """Every artist's sales and rank (no gaps after ties) within each genre in one billing country.
+
+    The track needs an existing genre; album and artist are optional.
+    """
+    inv = store.invoice.filter(F.col("billing_country") == country)
+    cat = catalogue(store, album="left", artist="left", genre="inner")
+    groups = (per_track(sales_lines(store, inv), measure).join(cat, "track_id")
+              .groupBy(F.col("genre_name").alias("genre"), F.col("artist_name").alias("artist"))
+              .agg(F.sum("sales").cast(SUM_MONEY).alias("genre_sales")))
+    return groups.withColumn("genre_rank", rank_within(["genre"], "genre_sales", "dense_rank"))
+
+
 def genre_sales_outside(store: Store, country: str = "USA") -> DataFrame:
     """Catalogue-price revenue, units and distinct invoices per genre, billed outside a country.
 
@@ -113,7 +121,7 @@ def genre_sales_outside(store: Store, country: str = "USA") -> DataFrame:
     per_pair = lines.groupBy("track_id", "invoice_id").agg(F.sum("quantity").alias("q"))
     # Every invoice with a hit track is one row here, so the hit tracks go
     # through a broadcast of just their catalogue rows.
-    joined = skew_aware_join(per_pair, t, "track_id", "inner").join(
+    joined = skew_aware_join(per_pair, t, "track_id", "inner", keys=hot_keys(store.invoice_line, "track_id")).join(
         g, F.col("genre_id") == F.col("gid"), "left")
     return (joined.groupBy(F.col("gid").alias("genre_id"), "name").agg(
                 F.sum(line_revenue("unit_price", "q")).cast(SUM_MONEY).alias("total_revenue_for_genre"),

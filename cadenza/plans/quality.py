@@ -63,9 +63,9 @@ def duplicate_audit(store: Store, tables: tuple[str, ...] = TABLES) -> DataFrame
     frames = []
     for t in tables:
         df = store.table(t)
-        rows = df.agg(F.count(F.lit(1)).alias("row_count"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_count"))
-        frames.append(rows.crossJoin(distinct).select(
+        counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("distinct_count"))
+        frames.append(counts.select(
             F.lit(t).alias("table_name"), "row_count", "distinct_count",
             (F.col("row_count") - F.col("distinct_count")).alias("duplicate_count")))
     return _union(frames)
@@ -120,6 +120,9 @@ def repaired_tables(store: Store) -> dict[str, DataFrame]:
         if defaults:
             df = fill_defaults(df, defaults)
         if t == ADDED_COLUMN[0]:
+            # The declared schema hides further stored columns, so ask the file.
+            if ADDED_COLUMN[1] in store.spark.read.parquet(table_path(store.folder, t)).columns:
+                raise ValueError(f"column {ADDED_COLUMN[1]} already exists")
             df = add_column(df, ADDED_COLUMN[1], ADDED_COLUMN[2])
         out[t] = df
     return out

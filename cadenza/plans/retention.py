@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import SUM_MONEY, minus_months, percent, ratio_double, whole_months
+from cadenza.functions.columns import SUM_MONEY, line_revenue, minus_months, percent, ratio_double, whole_months
 from cadenza.operators.joins import one_row
+from cadenza.plans.common import HEADER, LINE
 from cadenza.sources.store import Store
 
 
@@ -89,19 +90,21 @@ def quiet_before_last_purchase(store: Store, months: int = 3) -> DataFrame:
             .orderBy("customer_id"))
 
 
-def tenure_segments(store: Store) -> DataFrame:
+def tenure_segments(store: Store, measure: str = HEADER) -> DataFrame:
     """Split invoice customer values at the mean tenure (whole months) and compare segments.
 
     Sales count the invoice total once per line (once for an invoice without
-    lines); ``basket_size`` is units and ``frequency`` the number of customers.
+    lines), or each line's own revenue with the ``line`` measure;
+    ``basket_size`` is units and ``frequency`` the number of customers.
     """
     per_invoice = store.invoice_line.groupBy("invoice_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("items"))
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("items"), F.sum(line_revenue()).alias("revenue"))
     inv = store.invoice.select("invoice_id", "customer_id", "invoice_date", "total")
     joined = inv.join(per_invoice, "invoice_id", "left")
+    sales = F.col("revenue") if measure == LINE else F.col("total") * F.coalesce(F.col("lines"), F.lit(1))
     per_cust = joined.groupBy("customer_id").agg(
         whole_months(F.min("invoice_date"), F.max("invoice_date")).alias("tenure"),
-        F.sum(F.col("total") * F.coalesce(F.col("lines"), F.lit(1))).alias("sales"),
+        F.sum(sales).alias("sales"),
         F.sum("items").alias("items"))
     mean = one_row(per_cust.agg(F.avg("tenure").alias("mean_tenure")))
     labelled = per_cust.crossJoin(mean).withColumn(

@@ -65,8 +65,8 @@ def signature_keys(n_genres: int, bits: int, orders: int, seed: int):
     def keys(vec: pd.Series) -> pd.Series:
         m = np.stack(vec.to_numpy()) if len(vec) else np.zeros((0, n_genres))
         signs = (m @ planes) >= 0
-        out = [[np.packbits(row[p]).tobytes().hex() for p in perms] for row in signs]
-        return pd.Series(out)
+        packed = [np.packbits(signs[:, p], axis=1) for p in perms]
+        return pd.Series([[x[i].tobytes().hex() for x in packed] for i in range(len(signs))])
 
     return keys
 

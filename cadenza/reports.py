@@ -19,6 +19,7 @@ from cadenza.plans import (
     facts,
     markets,
     models,
+    net_sales,
     network,
     products,
     quality,
@@ -72,8 +73,8 @@ def cross_border_sales(spark: SparkSession, folder: str) -> DataFrame:
     return markets.cross_border_sales(Store(spark, folder))
 
 
-def customer_track_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_track_sales(Store(spark, folder))
+def customer_track_sales(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return customers.customer_track_sales(Store(spark, folder), **kw)
 
 
 def purchase_patterns(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +85,8 @@ def multi_genre_customers(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return customers.multi_genre_customers(Store(spark, folder), **kw)
 
 
-def customer_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_affinity(Store(spark, folder))
+def customer_affinity(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return customers.customer_affinity(Store(spark, folder), **kw)
 
 
 def customer_spend_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +113,8 @@ def quiet_before_last_purchase(spark: SparkSession, folder: str, **kw) -> DataFr
     return retention.quiet_before_last_purchase(Store(spark, folder), **kw)
 
 
-def tenure_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.tenure_segments(Store(spark, folder))
+def tenure_segments(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return retention.tenure_segments(Store(spark, folder), **kw)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,3 +336,23 @@ def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_risk_by_segment(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return facts.churn_risk_by_segment(Store(spark, folder), **kw)
+
+
+def artist_rank_within_genre(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return products.artist_rank_within_genre(Store(spark, folder), **kw)
+
+
+def net_sales_after_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    return net_sales.net_sales_after_refunds(Store(spark, folder))
+
+
+def signup_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return net_sales.signup_conversion(Store(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return net_sales.sales_cube(Store(spark, folder), target or new_run_folder(checkpoint_base(spark), "sales-cube"))
+
+
+def line_sales_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return net_sales.line_sales_reports(Store(spark, folder), target or new_run_folder(checkpoint_base(spark), "line-sales"))

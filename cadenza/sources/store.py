@@ -110,6 +110,24 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Tables that single reports read and that are no part of the store's snapshots.
+MORE_SCHEMAS: dict[str, T.StructType] = {
+    "customer_signup": T.StructType([
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("signed_up_at", T.TimestampNTZType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("email", T.StringType()),
+    ]),
+    "refund": T.StructType([
+        T.StructField("refund_id", T.LongType()),
+        T.StructField("invoice_line_id", T.LongType()),
+        T.StructField("refunded_at", T.TimestampNTZType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("amount", MONEY),
+        T.StructField("reason", T.StringType()),
+    ]),
+}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it under another type."""
@@ -121,7 +139,7 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table under its declared schema (no inference, no extra columns)."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+    return spark.read.schema((SCHEMAS | MORE_SCHEMAS)[table]).parquet(table_path(folder, table))
 
 
 def check_schema(spark: SparkSession, folder: str, table: str) -> None:
@@ -156,7 +174,7 @@ class Store:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS or name in MORE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 

@@ -38,26 +38,31 @@ def touched(path: str, spark: SparkSession, updates: DataFrame, partition_col: s
     # Partition values come back from folder names; give them the batch's type.
     stored = spark.read.parquet(path).withColumn(
         partition_col, F.col(partition_col).cast(updates.schema[partition_col].dataType))
-    keys = updates.select(partition_col).distinct()
-    return stored.join(F.broadcast(keys), partition_col, "left_semi")
+    # As literals, the values prune the scan to the partitions' own files.
+    keys = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    known = F.col(partition_col).isin([k for k in keys if k is not None])
+    return stored.filter(known | F.col(partition_col).isNull() if None in keys else known)
 
 
 def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, partition_col: str,
-                     combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge ``updates`` into the table at ``path``.
+                     combine: Callable[[DataFrame], DataFrame]) -> int:
+    """Merge ``updates`` into the table at ``path`` and return their number.
+
+    The updates are computed once, however often they are read here.
 
     ``combine`` receives the union of the stored rows of the touched
     partitions and the updates (with ``_from_batch`` = true on update rows)
     and returns the final rows of those partitions, with ``partition_col``.
 
     The number of touched partitions is bounded by the partitioning (days,
-    id ranges, buckets), so the key list broadcast here is small.
+    id ranges, buckets), so their list is short.
     """
-    updates = updates.withColumn("_from_batch", F.lit(True))
+    updates = updates.withColumn("_from_batch", F.lit(True)).checkpoint(eager=True)
     old = touched(path, spark, updates, partition_col)
     both = updates if old is None else old.withColumn("_from_batch", F.lit(False)).unionByName(updates)
     merged = combine(both).drop("_from_batch").checkpoint(eager=True)
     overwrite_partitions(merged, path, partition_col)
+    return updates.count()
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,12 +9,12 @@ import os
 
 import duckdb
 
-from cadenza.sources.store import TABLES, table_path
+from cadenza.sources.store import MORE_SCHEMAS, TABLES, table_path
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (*TABLES, *MORE_SCHEMAS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(folder, t)}')")
     return con
 

@@ -169,6 +169,8 @@ def test_null_profile_and_repair(store, tmp_path):
     repaired = Store(store.spark, target)
     states = {r.state for r in markets.customer_geography(repaired).collect()}
     assert "None" in states and "Unknown" not in states
+    with pytest.raises(ValueError, match="release_year"):
+        quality.repair_defaults_snapshot(repaired, str(tmp_path / "again"))
 
 
 def test_repeat_purchase_interval(store):

@@ -1,14 +1,18 @@
 """Operators checked against brute-force versions on small inputs built here."""
 
+import datetime as dt
 import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cadenza.functions.columns import rounded_quotient
 from cadenza.operators.graph import ancestor_pairs, bipartite_pagerank, connected_components, tree_roots
 from cadenza.operators.joins import bounded_broadcast, skew_aware_join
 from cadenza.operators.ranking import global_rank, ranked_top_k
+from cadenza.operators.sessions import session_starts
 
 
 def test_global_rank_matches_window_rank(spark):
@@ -21,6 +25,25 @@ def test_global_rank_matches_window_rank(spark):
     assert got == want
 
 
+def test_quotients_are_rounded_once(spark):
+    rows = [("12.34", "1.00", 2), ("37034.99", "3000.08", 2), ("-37034.99", "3000.08", 2), ("1.00", "8.00", 2), ("5.00", "0.00", 2), ("246.90", "20.00", 2)]
+    df = spark.createDataFrame(rows, "p string, w string, n int").selectExpr("cast(p as decimal(38,2)) p", "cast(w as decimal(38,2)) w")
+    for r in df.select("p", "w", rounded_quotient(F.col("p"), F.col("w")).alias("q")).collect():
+        want = None if not r.w else (r.p / r.w).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert r.q == want
+    tie = spark.range(1).select(rounded_quotient(F.lit(Decimal("123449996.00")), F.lit(Decimal("10000000.00"))).alias("q"))
+    assert tie.first().q == Decimal("12.34")
+
+
+def test_sessions_of_tied_events_on_either_join_side(spark):
+    rows = [(1, dt.datetime(2025, 1, 1, 10, 0)), (1, dt.datetime(2025, 1, 1, 10, 0)), (1, dt.datetime(2025, 1, 1, 10, 0)),
+            (1, dt.datetime(2025, 1, 1, 10, 20)), (1, dt.datetime(2025, 1, 1, 12, 0)), (1, dt.datetime(2025, 1, 1, 12, 0))]
+    events = spark.createDataFrame(rows * 20, "k int, ts timestamp_ntz").repartition(7)
+    found = session_starts(events, "k", "ts", 1800).select("ts", "session_start").distinct().collect()
+    assert {(r.ts.hour, r.ts.minute, r.session_start.hour) for r in found} == {(10, 0, 10), (10, 20, 10), (12, 0, 12)}
+    assert len(found) == 3
+
+
 def test_ranked_top_k_keeps_full_ranks(spark):
     df = spark.createDataFrame([("a", 5), ("b", 5), ("c", 4), ("d", 4), ("e", 1), ("f", None)],
                                "k string, m int")
@@ -107,11 +130,16 @@ def skewed_edges(seed):
     return sorted(edges)
 
 
-@pytest.mark.parametrize("hot_sample", [0.01, 1.0])
-def test_connected_components_with_a_hot_node(spark, hot_sample):
+def test_components_of_a_long_chain(spark):
+    edges = [(i, i) for i in range(300)] + [(i, i + 1) for i in range(299)]
+    got = connected_components(spark.createDataFrame(edges, "left long, right long")).collect()
+    assert len(got) == 300 and {r.component for r in got} == {0}
+
+
+def test_connected_components_with_a_hot_node(spark):
     edges = skewed_edges(3)
     df = spark.createDataFrame(edges, "left long, right long")
-    got = {r.right: r.component for r in connected_components(df, hot_share=0.05, hot_sample=hot_sample).collect()}
+    got = {r.right: r.component for r in connected_components(df).collect()}
     assert got == brute_components(edges)
 
 
