@@ -67,6 +67,8 @@ def _fillings(counts: np.ndarray, room: int, width: int = 8) -> list[tuple[int,
 
     def add(first: np.ndarray, *others: int) -> int:
         """Fillings of a first piece, ``others`` and the best fit for what is left."""
+        if not len(first):
+            return 0
         last = fit[room - sum(others) - first]
         total = np.where(last > 0, first + last + sum(others), 0)
         order = np.argsort(-total, kind="stable")[:width]
@@ -184,7 +186,7 @@ def pack(documents: DataFrame, tokenizer: str, room: int = 2048, end_id: int = 0
         counts[row["length"]] = row["count"]
     places = _places(complete(counts)) if counts.any() else {}
 
-    groups = max(1, int(counts.sum()) // GROUP_ROWS)
+    groups = max(64, int(counts.sum()) // GROUP_ROWS)  # a few common lengths may have most rows
     grouped = found.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (grouped.groupBy("length", "group").count()

@@ -39,6 +39,18 @@ def test_plans_are_whole_and_as_short_as_possible():
         assert least_sequences(counts) <= used == fewest(lengths, room)
 
 
+def test_plans_of_many_lengths_are_close_to_the_bound():
+    rng = random.Random(6)
+    for n in (3, 40, 900, 20_000):
+        for low in (1, 300, 700):
+            lengths = [min(2048, low + int(rng.expovariate(1 / 600))) for _ in range(n)]
+            counts = np.bincount(lengths, minlength=2049)
+            plan = complete(counts)
+            assert sorted(y for k, x in plan for y in x * k) == sorted(lengths) and all(sum(x) <= 2048 for _, x in plan)
+            used = sum(k for k, _ in plan)
+            assert least_sequences(counts) <= used <= sum(k for k, _ in best_fit(counts))
+
+
 def test_every_token_has_one_place(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(rng.choices(["one", "Two,", "häuser", "qzx"], k=rng.choice([0, 3, 40, 300])))) for i in range(120)]
