@@ -133,13 +133,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float =
                     .repartitionByRange(max(1, math.ceil(rows / (4 * CELL_ROWS))), "cell", "vec_id")
                     .sortWithinPartitions("cell", "vec_id"), "vectors")
 
-    def search(block: pa.Table, radius: np.ndarray | None) -> DataFrame:
-        """The best of each task's vectors, for queries in whose own cell (or else radius) they lie."""
+    def search(block: pa.Table, radius: np.ndarray | None, last: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+        """The best vectors for queries in whose own cell (or else radius) they lie.
+
+        ``last`` has the score and id of each query's ``k``-th candidate so far.
+        Vectors behind it are left out.
+        """
         sent = spark.sparkContext.broadcast((block.column("vec_id").to_numpy(),
-                                             _matrix(block.column("embedding").combine_chunks(), size), radius))
+                                             _matrix(block.column("embedding").combine_chunks(), size), radius, last))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, asked, radius = sent.value
+            ids, asked, radius, last = sent.value
             here = project(asked, True)
             home = tree.cell(here)
             for batch in batches:
@@ -158,13 +162,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float =
                             away = flat[a:b] - here[q]
                             kept = a + np.flatnonzero((away * away).sum(axis=1) <= radius[q])
                         best, score = _best(asked[q], own[kept], ids[q], data[kept], k)
+                        if last is not None:
+                            behind, number = last[0][q], last[1][q]
+                            ahead = (score > behind) | (score == behind) & (own[kept][best] < number)
+                            best, score = best[ahead], score[ahead]
                         out.append((np.full(len(best), ids[q]), own[kept][best], score))
                 if out:
                     yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "vec_id", "score"])
 
-        hits = placed.mapInArrow(scan, "query_id long, vec_id long, score double")
+        return placed.mapInArrow(scan, "query_id long, vec_id long, score double")
+
+    def ranked(hits: DataFrame) -> DataFrame:
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return hits.distinct().withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+        hits = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
 
     results = []
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
@@ -172,12 +183,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float =
         block = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).toArrow()
         if not block.num_rows:
             continue
-        known = search(block, None).filter(F.col("rank") == k).select("query_id", "score").toArrow()
-        worst = dict(zip(known.column(0).to_pylist(), known.column(1).to_pylist()))
+        near = stored(ranked(search(block, None)), "near")
+        known = near.filter(F.col("rank") == k).select("query_id", "score", "vec_id").toArrow()
+        worst = {query: (score, number) for query, score, number in zip(*(x.to_pylist() for x in known.columns))}
         asked_ids = block.column("vec_id").to_pylist()
         square = (_matrix(block.column("embedding").combine_chunks(), size) ** 2).sum(axis=1)
-        product = np.array([worst.get(x, -np.inf) for x in asked_ids]) * np.sqrt(longest / square)
-        results.append(stored(search(block, limit * np.maximum(0, 2 * longest - 2 * product)), "neighbours"))
+        least, number = (np.array(x) for x in zip(*(worst.get(x, (-np.inf, 0)) for x in asked_ids)))
+        product = least * np.sqrt(longest / square)
+        more = search(block, limit * np.maximum(0, 2 * longest - 2 * product), (least, number))
+        results.append(stored(ranked(near.drop("rank").unionByName(more)), "neighbours"))
     if not results:
         return empty
     whole = results[0]
