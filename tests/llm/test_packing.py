@@ -39,6 +39,31 @@ def test_plans_are_whole_and_as_short_as_possible():
         assert least_sequences(counts) <= used == fewest(lengths, room)
 
 
+def test_plans_of_repeated_lengths_are_as_short_as_possible():
+    rng = random.Random(5)
+    for _ in range(150):
+        room = rng.choice([10, 17, 30, 41])
+        kinds = [rng.randint(1, room * 2 // 3) for _ in range(rng.randint(1, 5))]
+        lengths = rng.choices(kinds, k=rng.randint(1, 11))
+        plan = complete(np.bincount(lengths, minlength=room + 1))
+        assert sorted(y for n, x in plan for y in x * n) == sorted(lengths) and all(sum(x) <= room for _, x in plan)
+        assert sum(n for n, _ in plan) == fewest(lengths, room)
+
+
+def test_sequences_hold_as_many_pieces_as_fit():
+    for groups, want in (({700: 1000, 337: 4000}, 1000),  # 700 + 4 x 337 = 2,048
+                         ({501: 300, 221: 2100}, 300),  # 501 + 7 x 221 = 2,048
+                         ({900: 400, 574: 800, 501: 300, 221: 2100}, 700)):  # 900 + 2 x 574 = 2,048 too
+        counts = np.zeros(2049, np.int64)
+        counts[list(groups)] = list(groups.values())
+        plan = complete(counts)
+        got = np.zeros(2049, np.int64)
+        for n, filling in plan:
+            np.add.at(got, list(filling), n)
+        assert (got == counts).all() and all(sum(x) <= 2048 for _, x in plan)
+        assert sum(n for n, _ in plan) == want
+
+
 def test_plans_of_many_lengths_are_close_to_the_bound():
     rng = random.Random(6)
     for n in (3, 40, 900, 20_000):
