@@ -77,6 +77,14 @@ def test_blocks_of_broken_markup():
     assert blocks("") == [] and [b.path for b in blocks("<p class='x y'>e")] == [("p x y",)]
 
 
+def test_text_after_tags_that_only_look_hidden():
+    for tag in ("<svg-icon name='x'></svg-icon>", "<title-bar></title-bar>", "<select-menu>", "<svg/>", "<svg class='x' />",
+                "<svg\nviewBox='0 0 1 1'/>"):
+        page = f"<header>{tag}</header><p>a</p><svg><path d='M0'/><text>no</text></svg><p>b</p>"
+        assert [b.text for b in blocks(page)] == ["a", "b"], tag
+    assert [b.text for b in blocks("<title>no</title><svg width='1'>no</svg><p>a</p>")] == ["a"]
+
+
 def test_articles_of_unseen_layouts(spark):
     labeller, rng, right, total = extraction.trained_labeller(), random.Random(77), 0, 0
     pages = [made_up_page(rng) for _ in range(200)]
