@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import (archive, extraction, fingerprints, language, leakage, neighbours, packing, quality, repeats,
-                         token_files)
+from cadenza.llm import (archive, extraction, filter_audit, fingerprints, language, leakage, lexical_search, mixing, neighbours,
+                         packing, quality, repeats, token_files)
+from cadenza.llm.files import stored
 from cadenza.llm.tokens import tokenizer_path
 from cadenza.sources.store import table_path
 
@@ -87,3 +88,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of documents that it belongs to."""
     found = fingerprints.near_duplicates(read(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    sizes = read(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    mixed = mixing.mix(stored(sizes, "document-sizes"), weights=(5, 2, 1))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.size("copies") * F.col("size")).alias("taken"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language in every order, and what that costs in good and toxic documents."""
+    documents = filter_audit.mark_copies(stored(filter_audit.text_failures(read(spark, folder, "documents")), "text-failures"))
+    labels = (read(spark, folder, "labels").groupBy("doc_id")
+              .agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")))
+    labelled = documents.join(labels, "doc_id", "left").withColumnRenamed("lang", "part")
+    return filter_audit.audit_filters(labelled, ["short", "repetitive", "capitals", "marks", "copied"])
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the terms of each benchmark item best."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
