@@ -36,9 +36,11 @@ def rounded_quotient(part: Column, whole: Column, scale: int = 2) -> Column:
 
     Decimal division rounds to a few more places first, which can turn a value
     just below a half into one.  The result is then a step too far from zero,
-    and multiplying back shows it exactly.
+    and multiplying back shows it exactly.  Whole numbers are made decimal
+    first, because their quotient would be a binary fraction.
     """
-    step, size, by = F.lit(decimal.Decimal(1).scaleb(-scale)), F.abs(part), F.abs(whole)
+    one = F.lit(decimal.Decimal(1))
+    step, size, by = F.lit(decimal.Decimal(1).scaleb(-scale)), F.abs(part) * one, F.abs(whole) * one
     near = F.round(F.try_divide(size, by), scale)
     exact = F.when((near - step / 2) * by > size, near - step).otherwise(near)
     return F.when((part < 0) != (whole < 0), -exact).otherwise(exact)

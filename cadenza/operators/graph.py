@@ -206,9 +206,9 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     left_deg = _cut(graph.edges.groupBy("left").agg(F.count(F.lit(1)).alias("deg")))
     right_deg = _cut(graph.edges.groupBy("right").agg(F.count(F.lit(1)).alias("deg")))
     n = left_deg.count() + right_deg.count()
-    base = (1.0 - damping) / n
-    ls = left_deg.withColumn("score", F.lit(1.0 / n))
-    rs = right_deg.withColumn("score", F.lit(1.0 / n))
+    base = (1.0 - damping) / max(1, n)
+    ls = left_deg.withColumn("score", F.lit(1.0 / max(1, n)))
+    rs = right_deg.withColumn("score", F.lit(1.0 / max(1, n)))
 
     def spread(src: DataFrame, src_key: str, dst_deg: DataFrame, dst_key: str) -> DataFrame:
         send = src.select(src_key, (F.col("score") / F.col("deg")).alias("m"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,24 +44,22 @@ def hot_keys(df: DataFrame, key: str, share: float = 1e-3, sample: float = 0.01,
 
 
 def skew_aware_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    share: float = 1e-3, keys: DataFrame | None = None) -> DataFrame:
+                    share: float = 1e-3, keys: Sequence | None = None, salts: int = 32) -> DataFrame:
     """Join a large fact table to a dimension keyed by ``key`` (one row per key).
 
     Rows of the few keys holding more than ``share`` of the facts (a hit
-    track) are joined against a broadcast copy of just those dimension rows,
-    so no single task receives all of a hot key's rows.  All other rows go
-    through an ordinary shuffle join.  ``how`` is ``inner`` or ``left``.
-    ``keys`` names the hot keys where they can be had more cheaply than from a
-    sample of ``fact``, for instance from the table that it was joined from.
+    track) are dealt over ``salts`` tasks by a hash of their other columns,
+    and meet a copy of the dimension row in each.  Rows without a key, which a
+    left join keeps, are dealt out too.  Everything goes through one join, so
+    the facts are read once.  ``how`` is ``inner`` or ``left``.  ``keys`` names
+    the hot keys where they are known; otherwise a sample of ``fact`` gives them.
     """
     if how not in ("inner", "left"):
         raise ValueError(how)
-    # Held as literals, so that both parts of the facts are split alike
-    # whatever is computed again.
-    found = keys if keys is not None else hot_keys(fact, key, share)
-    hot = [r[0] for r in found.filter(F.col(key).isNotNull()).collect()]  # 1 / share at most
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_rows = fact.filter(is_hot).join(F.broadcast(dim.filter(F.col(key).isin(hot))), key, how)
-    return hot_rows.unionByName(fact.filter(~is_hot).join(dim, key, how))
+    hot = keys if keys is not None else [r[0] for r in hot_keys(fact, key, share).collect()]  # 1 / share at most
+    is_hot = F.col(key).isin([k for k in hot if k is not None])
+    deal = F.pmod(F.xxhash64(*[c for c in fact.columns if c != key]), F.lit(salts)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    facts = fact.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), deal).otherwise(F.lit(0)))
+    copies = dim.withColumn("_salt", F.explode(F.when(is_hot, every).otherwise(F.array(F.lit(0)))))
+    return facts.join(copies, [key, "_salt"], how).drop("_salt")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.joins import bounded_broadcast, hot_keys, one_row
+from cadenza.plans.common import join_tracks
 from cadenza.sources.store import Store
 
 
@@ -73,7 +74,7 @@ def customer_genres(store: Store) -> DataFrame:
                  .select("customer_id", "track_id").distinct())
     t = store.track.select("track_id", "genre_id")
     g = bounded_broadcast(store.genre.select("genre_id"))
-    return per_track.join(t, "track_id").join(g, "genre_id").select("customer_id", "genre_id").distinct()
+    return join_tracks(store, per_track, t).join(g, "genre_id").select("customer_id", "genre_id").distinct()
 
 
 def genre_copurchase_affinity(store: Store) -> DataFrame:

@@ -90,7 +90,7 @@ def artist_revenue_ranking(store: Store) -> DataFrame:
     # Artists grow with the catalogue, so the rank is computed without
     # gathering every artist into one task.
     return global_rank(g, "revenue", descending=True, out="revenue_rank").select(
-        "artist_id", "artist_name", "revenue", "units", "buyers", "albums_sold", "revenue_rank")
+        "artist_id", "artist_name", "revenue", "units", "buyers", "albums_sold", F.col("revenue_rank").cast("int").alias("revenue_rank"))
 
 
 def catalogue_unsold_tracks(store: Store) -> DataFrame:

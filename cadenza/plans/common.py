@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import line_revenue
+from cadenza.operators.joins import hot_keys, skew_aware_join
 from cadenza.sources.store import Store
 
 HEADER = "header"
@@ -61,6 +62,16 @@ def per_track(lines: DataFrame, measure: str = HEADER) -> DataFrame:
     )
 
 
+def join_tracks(store: Store, rows: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows``, several for each track, joined to a table with one row per track_id.
+
+    A hit track has a row for almost every customer, so the few tracks with a
+    large share of all lines are dealt over many tasks.
+    """
+    hot = store.remembered("hot tracks", lambda: [r[0] for r in hot_keys(store.invoice_line, "track_id").collect()])
+    return skew_aware_join(rows, tracks, "track_id", how, keys=hot)
+
+
 def catalogue(store: Store, album: str = "inner", artist: str = "inner",
               genre: str = "inner") -> DataFrame:
     """track with its album title, artist name and genre name attached.

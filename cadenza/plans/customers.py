@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions.columns import SUM_MONEY, full_name, line_revenue, rounded_quotient
-from cadenza.operators.joins import bounded_broadcast, hot_keys, skew_aware_join
+from cadenza.operators.joins import bounded_broadcast
 from cadenza.operators.ranking import global_rank
-from cadenza.plans.common import HEADER, catalogue, distinct_lines, line_amount
+from cadenza.plans.common import HEADER, catalogue, distinct_lines, join_tracks, line_amount
 from cadenza.sources.store import Store
 
 
@@ -35,8 +35,7 @@ def customer_track_sales(store: Store, measure: str = HEADER) -> DataFrame:
            .groupBy("customer_id", "track_id")
            .agg(F.sum("quantity").alias("q"), F.sum(line_amount(measure)).alias("s")))
     t = store.track.select("track_id", F.col("name").alias("track_name"))
-    hot = hot_keys(store.invoice_line, "track_id")
-    named = skew_aware_join(per, t, "track_id", "left", keys=hot).drop("track_id")
+    named = join_tracks(store, per, t, "left").drop("track_id")
     c = store.store_customer.select("customer_id", full_name().alias("full_name"))
     return (c.join(named, "customer_id", "left")
             .groupBy("full_name", "track_name")
@@ -79,7 +78,7 @@ def multi_genre_customers(store: Store, min_genres: int = 3) -> DataFrame:
              .select("customer_id", "track_id").distinct())
     t = store.track.select("track_id", "genre_id")
     g = bounded_broadcast(store.genre.select("genre_id"))
-    per = (skew_aware_join(pairs, t, "track_id", "inner", keys=hot_keys(store.invoice_line, "track_id")).join(g, "genre_id")
+    per = (join_tracks(store, pairs, t).join(g, "genre_id")
            .groupBy("customer_id")
            .agg(F.countDistinct("genre_id").alias("genre_count"),
                 F.count(F.lit(1)).alias("track_count")))
@@ -95,7 +94,7 @@ def customer_affinity(store: Store, measure: str = HEADER) -> DataFrame:
            .agg(F.sum("quantity").alias("q"), F.sum(line_amount(measure)).alias("s")))
     cat = catalogue(store, album="left", artist="left", genre="left").select(
         "track_id", "artist_name", "genre_name")
-    named = skew_aware_join(per, cat, "track_id", "left", keys=hot_keys(store.invoice_line, "track_id"))
+    named = join_tracks(store, per, cat, "left")
     c = store.store_customer.select(F.col("customer_id").alias("cid"), "first_name", "last_name")
     joined = named.join(c, named["customer_id"] == c["cid"], "left")
     return (joined.groupBy(F.col("cid").alias("customer_id"), "first_name", "last_name",
@@ -145,7 +144,7 @@ def top_track_per_customer(store: Store) -> DataFrame:
            .agg(F.sum("quantity").alias("quantity"),
                 F.sum(line_revenue()).cast(SUM_MONEY).alias("line_revenue")))
     t = store.track.select("track_id", F.col("name").alias("track_name"))
-    known = per.join(c, "customer_id").join(t, "track_id")
+    known = join_tracks(store, per.join(c, "customer_id"), t)
     # max over (quantity, -track_id) picks the top track without a window.
     best = known.groupBy("customer_id").agg(F.max(F.struct(
         F.col("quantity"), (-F.col("track_id")).alias("neg_id"), F.col("track_id"),

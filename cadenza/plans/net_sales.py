@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.columns import SUM_MONEY, line_revenue, month_start, ratio_double
 from cadenza.plans import customers, products, retention
-from cadenza.plans.common import LINE, distinct_lines
+from cadenza.plans.common import LINE, distinct_lines, join_tracks
 from cadenza.sources.store import Store, table_path
 
 CUBE = ["year", "country", "genre", "media_type"]
@@ -53,7 +53,7 @@ def sales_cube(store: Store, target: str) -> DataFrame:
               .select("track_id", "genre", "media_type"))
     per_track = (distinct_lines(store).join(inv, "invoice_id").groupBy("year", "country", "customer_id", "track_id")
                  .agg(F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units")))
-    per_customer = (per_track.join(tracks, "track_id", "left").groupBy(*CUBE, "customer_id")
+    per_customer = (join_tracks(store, per_track, tracks, "left").groupBy(*CUBE, "customer_id")
                     .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units")))
     dims = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
     cube = per_customer.cube(*CUBE).agg(

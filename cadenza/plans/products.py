@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import SUM_MONEY, line_revenue, percent
-from cadenza.operators.joins import bounded_broadcast, hot_keys, one_row, skew_aware_join
+from cadenza.operators.joins import bounded_broadcast, one_row
 from cadenza.operators.ranking import rank_all, rank_within, ranked_top_k
-from cadenza.plans.common import HEADER, catalogue, per_track, sales_lines
+from cadenza.plans.common import HEADER, catalogue, join_tracks, per_track, sales_lines
 from cadenza.sources.store import Store
 
 
@@ -119,10 +119,7 @@ def genre_sales_outside(store: Store, country: str = "USA") -> DataFrame:
     # Units and revenue are additive, so they are summed per (track, invoice)
     # before the track join; the distinct invoice count needs the invoice id.
     per_pair = lines.groupBy("track_id", "invoice_id").agg(F.sum("quantity").alias("q"))
-    # Every invoice with a hit track is one row here, so the hit tracks go
-    # through a broadcast of just their catalogue rows.
-    joined = skew_aware_join(per_pair, t, "track_id", "inner", keys=hot_keys(store.invoice_line, "track_id")).join(
-        g, F.col("genre_id") == F.col("gid"), "left")
+    joined = join_tracks(store, per_pair, t).join(g, F.col("genre_id") == F.col("gid"), "left")
     return (joined.groupBy(F.col("gid").alias("genre_id"), "name").agg(
                 F.sum(line_revenue("unit_price", "q")).cast(SUM_MONEY).alias("total_revenue_for_genre"),
                 F.sum("q").cast("bigint").alias("total_tracks_sold"),

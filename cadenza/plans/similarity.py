@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.plans.common import distinct_lines
+from cadenza.plans.common import distinct_lines, join_tracks
 from cadenza.sources.store import Store
 
 
@@ -30,7 +30,7 @@ def genre_profiles(store: Store) -> DataFrame:
     t = store.track.filter(F.col("genre_id").isNotNull()).select("track_id", "genre_id")
     per_track = (distinct_lines(store).join(inv, "invoice_id")
                  .groupBy("customer_id", "track_id").agg(F.sum("quantity").alias("q")))
-    per_genre = per_track.join(t, "track_id").groupBy("customer_id", "genre_id").agg(F.sum("q").alias("q"))
+    per_genre = join_tracks(store, per_track, t).groupBy("customer_id", "genre_id").agg(F.sum("q").alias("q"))
     # Dense index of the genres that occur; one row per genre, so this window is small.
     genres = per_genre.select("genre_id").distinct()
     genres = genres.withColumn("gi", (F.dense_rank().over(Window.orderBy("genre_id")) - 1).cast("int"))

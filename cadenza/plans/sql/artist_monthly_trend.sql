@@ -5,6 +5,7 @@ per AS (
          SUM(CAST(l.unit_price * l.quantity AS DECIMAL(29,2))) AS revenue, SUM(l.quantity) AS units
   FROM lines l JOIN invoice i ON l.invoice_id = i.invoice_id
   JOIN track t ON l.track_id = t.track_id JOIN album al ON t.album_id = al.album_id
+  WHERE al.artist_id IS NOT NULL
   GROUP BY 1, 2
 )
 SELECT p.artist_id, ar.name AS artist_name, p.month, CAST(p.revenue AS DECIMAL(38,2)) AS revenue,

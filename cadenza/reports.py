@@ -19,8 +19,10 @@ from cadenza.plans import (
     facts,
     markets,
     models,
+    movement,
     net_sales,
     network,
+    people,
     products,
     quality,
     refresh,
@@ -356,3 +358,21 @@ def sales_cube(spark: SparkSession, folder: str, target: str | None = None) -> D
 
 def line_sales_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     return net_sales.line_sales_reports(Store(spark, folder), target or new_run_folder(checkpoint_base(spark), "line-sales"))
+
+
+# People and how they move.
+
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return people.customer_identity_groups(Store(spark, folder))
+
+
+def erase_inactive_customers(spark: SparkSession, folder: str, target: str | None = None, **kw) -> DataFrame:
+    return people.erase_inactive_customers(Store(spark, folder), _target(spark, target, "erased"), **kw)
+
+
+def revenue_change_by_customer_movement(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.revenue_change_by_customer_movement(Store(spark, folder))
+
+
+def repurchase_curve(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return movement.repurchase_curve(Store(spark, folder), **kw)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -167,12 +169,19 @@ class Store:
     spark: SparkSession
     folder: str
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _facts: dict[str, Any] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def remembered(self, name: str, find: Callable[[], Any]) -> Any:
+        """A small fact about the tables, found once for all reports over this store."""
+        if name not in self._facts:
+            self._facts[name] = find()
+        return self._facts[name]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS or name in MORE_SCHEMAS:
             return self.table(name)

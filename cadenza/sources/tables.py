@@ -35,9 +35,8 @@ def touched(path: str, spark: SparkSession, updates: DataFrame, partition_col: s
     """Rows already stored in the partitions that ``updates`` touches."""
     if not path_exists(spark, path):
         return None
-    # Partition values come back from folder names; give them the batch's type.
-    stored = spark.read.parquet(path).withColumn(
-        partition_col, F.col(partition_col).cast(updates.schema[partition_col].dataType))
+    # Partition values come back from folder names; the schema gives them the batch's type.
+    stored = spark.read.schema(updates.drop("_from_batch").schema).parquet(path)
     # As literals, the values prune the scan to the partitions' own files.
     keys = [r[0] for r in updates.select(partition_col).distinct().collect()]
     known = F.col(partition_col).isin([k for k in keys if k is not None])

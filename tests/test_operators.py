@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import rounded_quotient
+from cadenza.functions.columns import percent, rounded_quotient
 from cadenza.operators.graph import ancestor_pairs, bipartite_pagerank, connected_components, tree_roots
 from cadenza.operators.joins import bounded_broadcast, skew_aware_join
 from cadenza.operators.ranking import global_rank, ranked_top_k
@@ -187,3 +187,20 @@ def test_pagerank_matches_power_iteration(spark):
     for node, i in idx.items():
         assert got[node] == pytest.approx(s[i], rel=1e-4)
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-6)
+
+
+def test_quotients_of_whole_numbers_round_ties_away_from_zero(spark):
+    rows = spark.range(1, 4001).select(F.col("id").alias("n")).join(spark.range(0, 42).select(F.col("id").alias("m"))).selectExpr("m", "n")
+    got = rows.select("m", "n", percent(F.col("m"), F.col("n")).alias("p")).toPandas()
+    want = [(Decimal(100 * m) / Decimal(n)).quantize(Decimal("0.01"), ROUND_HALF_UP) for m, n in zip(got.m.tolist(), got.n.tolist())]
+    assert got.p.tolist() == want
+    assert got.p[(got.m == 41) & (got.n == 4000)].tolist() == [Decimal("1.03")]
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_skew_aware_join_equals_a_plain_join(spark, how):
+    facts = spark.range(5000).selectExpr("if(id % 3 = 0, 1, if(id % 11 = 0, null, id % 50)) k", "id v")
+    names = spark.range(1, 40).selectExpr("id k", "concat('n', id) name")
+    joined = skew_aware_join(facts, names, "k", how, keys=[1, 45, None])
+    assert sorted(map(str, joined.collect())) == sorted(map(str, facts.join(names, "k", how).collect()))
+    assert sorted(map(str, skew_aware_join(facts, names, "k", how).collect())) == sorted(map(str, joined.collect()))
