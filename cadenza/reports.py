@@ -297,6 +297,14 @@ def incremental_invoice_upsert(spark: SparkSession, folder: str, **kw) -> DataFr
     return runs.incremental_invoice_upsert(spark, folder, **kw)
 
 
+def refund_check_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return runs.refund_check_stream(spark, folder, **kw)
+
+
+def churn_alerts_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return runs.churn_alerts_stream(spark, folder, **kw)
+
+
 def nightly_report_refresh(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
     return refresh.nightly_report_refresh(spark, folder, _target(spark, run_folder, "nightly"))
 
