@@ -22,6 +22,7 @@ from cadenza.plans import (
     movement,
     net_sales,
     network,
+    patterns,
     people,
     products,
     quality,
@@ -384,3 +385,17 @@ def revenue_change_by_customer_movement(spark: SparkSession, folder: str) -> Dat
 
 def repurchase_curve(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return movement.repurchase_curve(Store(spark, folder), **kw)
+
+
+# Patterns.
+
+def album_bundles(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return patterns.album_bundles(Store(spark, folder), **kw)
+
+
+def genre_take_up_paths(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return patterns.genre_take_up_paths(Store(spark, folder), **kw)
+
+
+def artist_name_variants(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return patterns.artist_name_variants(Store(spark, folder), **kw)
