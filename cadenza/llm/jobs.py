@@ -78,7 +78,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = read(spark, folder, "labels").select("doc_id", "quality").filter((document_part(4) != 2) & F.col("quality").isNotNull())
     prior = labels.agg(F.avg("quality")).first()[0]
     shown = documents.filter("not held_out")
-    good = shown.join(labels.filter("quality = 1"), "doc_id", "left_semi")
+    # A bounded number of labelled ids goes to the texts, so no text moves.
+    good_ids = labels.filter("quality = 1").select("doc_id")
+    good_ids = good_ids.filter(quality.sampling(good_ids, quality.SAMPLE_TEXTS))
+    good = shown.join(F.broadcast(good_ids), "doc_id", "left_semi")
     model = quality.learn(good, shown, prior) if prior else None
     rated = quality.rate(documents, model)
     return rated.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.rows import schema_with, small_batches
@@ -86,16 +86,21 @@ class QualityModel:
         return 1 / (1 + np.exp(-self._forward(self._scaled(x))[1]))
 
 
+def sampling(documents: DataFrame, sample: int) -> Column:
+    """A condition that about ``sample`` of the documents meet, the same ones in every run, by a hash of doc_id."""
+    share = min(1.0, sample / max(1, documents.count()))
+    return F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1 << 30)) <= int(share * (1 << 30))
+
+
 def _described(texts: DataFrame, sample: int) -> np.ndarray:
     """The numbers of about ``sample`` of the texts."""
-    share = min(1.0, sample / max(1, texts.count()))
+    chance = sampling(texts, sample)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch([pa.array([describe(x) for x in texts_of(batch.column(0))], pa.list_(pa.float32()))], ["x"])
 
-    chance = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) / (1 << 30)
-    rows = texts.select("text").filter(chance <= share).transform(small_batches).mapInArrow(scan, "x array<float>").toArrow()
+    rows = texts.filter(chance).select("text").transform(small_batches).mapInArrow(scan, "x array<float>").toArrow()
     width = len(describe(""))
     return np.array(rows.column("x").combine_chunks().flatten()).reshape(-1, width)
 
@@ -103,7 +108,7 @@ def _described(texts: DataFrame, sample: int) -> np.ndarray:
 def learn(good: DataFrame, unlabelled: DataFrame, prior: float, sample: int = SAMPLE_TEXTS) -> QualityModel | None:
     """A model from good texts, unlabelled texts and the share of good ones among the latter.
 
-    Both tables need a text column; ``sample`` bounds what is used of each.
+    Both tables need doc_id and text; ``sample`` bounds what is used of each.
     None if either is empty.
     """
     a, b = _described(good, sample), _described(unlabelled, sample)
