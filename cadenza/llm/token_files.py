@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,24 +23,39 @@ from cadenza.llm.files import NewFile, RangeReader, run_folder, stored
 from cadenza.llm.rows import small_batches
 from cadenza.llm.tokens import encoder, texts_of
 
-FILE_TEXT = 16 << 20  # bytes of text whose ids go to one file, about
-INDEX = "file string, size long, blocks array<long>, first_doc long, n_tokens long"
+FILE_IDS = 4 << 20  # ids that go to one file, about
+GROUP = 1024  # files whose sizes are added up in one task
+INDEX = "file string, size long, blocks array<long>, part long, n_tokens long"
 
 
-def id_counts(documents: DataFrame, tokenizer: str) -> np.ndarray:
-    """How often each token id occurs in all texts; there are no more rows to gather than the vocabulary has ids."""
+def encoded(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id and the token ids of every whole text, packed in 2 or 4 bytes each; null text has none.
+
+    Written once, so that no text is encoded again or moved between executors.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer)
+        for batch in batches:
+            yield pa.record_batch([batch.column(0), pa.array([encode.encode(x).tobytes() for x in texts_of(batch.column(1))], pa.binary())],
+                                  ["doc_id", "ids"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return stored(texts.transform(small_batches).mapInArrow(scan, "doc_id long, ids binary"), "token-ids")
+
+
+def id_counts(ids: DataFrame, dtype: np.dtype) -> np.ndarray:
+    """How often each token id occurs; there are no more rows to gather than the vocabulary has ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, total = encoder(tokenizer), np.zeros(0, np.int64)
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            for text in texts_of(batch.column(0)):
-                found = np.bincount(encode.encode(text), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    rows = documents.select("text").transform(small_batches).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    rows = ids.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(max(rows.column("id").to_pylist(), default=-1) + 1, np.int64)
     counts[rows.column("id").to_numpy()] = rows.column("n").to_numpy()
     return counts
@@ -52,30 +68,29 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, folder:
     ``end_id`` alone.  Rows with the same doc_id stay next to each other;
     those without one come first.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    size = documents.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("size")).first()
-    counts = id_counts(documents, tokenizer)
+    ids, dtype = encoded(documents, tokenizer), encoder(tokenizer).dtype
+    counts = id_counts(ids, dtype)
+    total = int(counts.sum())
     counts = np.append(counts, np.zeros(max(0, end_id + 1 - len(counts)), np.int64))
-    counts[end_id] += size["n"]
+    counts[end_id] += ids.count()
     scaled = frequencies(counts)
-    files = max(1, math.ceil((size["size"] or 0) / FILE_TEXT))
-    ordered = documents.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
+    ordered = ids.repartitionByRange(max(1, math.ceil(total / FILE_IDS)), "doc_id").sortWithinPartitions("doc_id")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, coder, end = encoder(tokenizer), Coder(scaled), np.array([end_id])
+        coder, end = Coder(scaled), np.array([end_id])
         out, blocks, waiting, held, docs, lengths = None, [], [], 0, [], []
         for batch in batches:
             out = out or NewFile(folder, ".tokens")
             docs += batch.column("doc_id").to_pylist()
-            for text in texts_of(batch.column("text")):
-                ids = encode.encode(text)
-                lengths.append(len(ids) + 1)
-                waiting += [ids, end]
+            for packed in batch.column("ids"):
+                found = np.frombuffer(packed.as_buffer(), dtype)
+                lengths.append(len(found) + 1)
+                waiting += [found, end]
                 held += lengths[-1]
                 while held >= BLOCK:
-                    ids = np.concatenate(waiting)
-                    blocks.append(out.write(coder.encode(ids[:BLOCK])))
-                    waiting, held = [ids[BLOCK:]], held - BLOCK
+                    found = np.concatenate(waiting)
+                    blocks.append(out.write(coder.encode(found[:BLOCK])))
+                    waiting, held = [found[BLOCK:]], held - BLOCK
         if not docs:
             return
         if held:
@@ -86,11 +101,20 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, folder:
                 stream.write(known)
             blocks.append(out.write(table.getvalue().to_pybytes()))
         out.close()
-        first = next((x for x in docs if x is not None), None)
-        yield pa.RecordBatch.from_pylist([{"file": out.name, "size": out.size, "blocks": blocks, "first_doc": first,
+        yield pa.RecordBatch.from_pylist([{"file": out.name, "size": out.size, "blocks": blocks, "part": TaskContext.get().partitionId(),
                                            "n_tokens": sum(lengths)}])
 
-    return stored(ordered.transform(small_batches).mapInArrow(write, INDEX), "token-index"), scaled
+    return stored(ordered.mapInArrow(write, INDEX), "token-index"), scaled
+
+
+def placed(index: DataFrame) -> DataFrame:
+    """The files with ``start``, the number of ids in all files before each."""
+    group = F.floor(F.col("part") / GROUP)
+    before = lambda *w: F.coalesce(F.sum("n_tokens").over(w[0].rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    groups = (index.groupBy(group.alias("group")).agg(F.sum("n_tokens").alias("n_tokens"))
+              .select("group", before(Window.orderBy("group")).alias("_before")))  # one row for GROUP files
+    return (index.withColumn("group", group).withColumn("start", before(Window.partitionBy("group").orderBy("part")))
+            .join(F.broadcast(groups), "group").withColumn("start", F.col("start") + F.col("_before")).drop("group", "_before", "part"))
 
 
 def read_token_files(index: DataFrame, scaled: np.ndarray, folder: str, with_ids: bool = True) -> DataFrame:
@@ -99,10 +123,7 @@ def read_token_files(index: DataFrame, scaled: np.ndarray, folder: str, with_ids
     ``ids`` holds little-endian unsigned 32-bit integers, and null if
     ``with_ids`` is false; ``ids_crc32`` is their checksum.
     """
-    before = Window.orderBy(F.asc_nulls_first("first_doc")).rowsBetween(Window.unboundedPreceding, -1)
-    files = index.count()
-    placed = (index.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).drop("first_doc")
-              .repartition(max(1, files)))
+    files = placed(index).repartition(max(1, index.count()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, coder = RangeReader(folder), Coder(scaled)
@@ -110,7 +131,7 @@ def read_token_files(index: DataFrame, scaled: np.ndarray, folder: str, with_ids
             for row in batch.to_pylist():
                 yield from _documents(reader, coder, row, with_ids)
 
-    return placed.transform(small_batches).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
 
 
 def _documents(reader: RangeReader, coder: Coder, row: dict, with_ids: bool) -> Iterator[pa.RecordBatch]:

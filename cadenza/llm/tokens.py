@@ -4,8 +4,8 @@ The tokenizers in use never form a token across a single space or line feed
 that stands between two other characters: a space goes to the word after it, a
 line feed stands alone.  So a text is cut there, and each distinct piece is
 encoded once and then looked up.  A text whose white space comes in longer
-runs, or at its ends, goes to the tokenizer whole.  The ids equal those of
-encoding the whole text.
+runs, or at its ends, goes to the tokenizer whole, and so does one that may
+spell a special token.  The ids equal those of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ class TextEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.model = self.tokenizer.model
         self.caseless = self.whole("ABC") == self.whole("abc")
@@ -56,7 +55,7 @@ class TextEncoder(dict):
     def __missing__(self, piece: str) -> bytes | None:
         """Ids of a piece that follows other text; None if it can't be encoded alone."""
         word = piece.rstrip(CLOSING_MARKS)
-        if word != piece and word[-1:].isalpha():
+        if word != piece and word[-1:].lower().isalpha():  # in lower case, some letters end in a mark of their own
             marks = piece[len(word):]
             if marks not in self.marks:
                 self.marks[marks] = self.whole(marks)
@@ -75,7 +74,7 @@ class TextEncoder(dict):
 
     def encode(self, text: str) -> np.ndarray:
         first, *rest = text.replace("\n", " \n").split(" ")
-        if first and not first[0].isspace() and not first[-1].isspace():
+        if "<|" not in text and first and not first[0].isspace() and not first[-1].isspace():
             try:
                 return np.frombuffer(self.whole(first) + b"".join(map(self.__getitem__, rest)), self.dtype)
             except TypeError:  # a piece without ids of its own
