@@ -31,6 +31,7 @@ from cadenza.llm.words import ranges, text_slices
 ORDER = 4
 UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 500  # labelled texts that each language is learnt from, about
+STRANGER = 1.5  # a text of another language takes this many times the bits a byte of the oddest text learnt from
 MAX_WORDS = 300_000  # distinct words whose costs a process remembers at a time
 
 
@@ -63,6 +64,7 @@ class LanguageModel:
 
     def __init__(self, words: dict[str, Counter]):
         self.languages = sorted(words)
+        self.limit = np.inf  # bits a byte that a text of one of the languages takes at most
         n = len(self.languages)
         seen = []
         for language in self.languages:
@@ -137,48 +139,60 @@ class _Costs:
         return out
 
 
+def _sizes(texts: list[str]) -> np.ndarray:
+    return np.array([len(x.encode()) + 1 for x in texts])
+
+
 def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
-    """The context trees of every language in ``labelled`` (text, lang), or None if it has no usable row.
+    """The context trees of every language in ``labelled`` (doc_id, text, lang), or None if it has no usable row.
 
     About ``texts_per_language`` texts of each language are used, picked by hash.
     """
-    labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
+    labelled = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).dropna(subset=["text", "lang"])
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row for each language
     if not counts:
         return None
-    chance = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) / (1 << 30)
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / (1 << 30)
     share = F.create_map(*chain.from_iterable((F.lit(k), F.lit(min(1.0, texts_per_language / n))) for k, n in counts.items()))
+    sample = labelled.filter(chance <= share[F.col("lang")]).select("text", "lang").toArrow().to_pydict()
     words: dict[str, Counter] = {}
-    for text, language in zip(*labelled.filter(chance <= share[F.col("lang")]).toArrow().columns):
-        words.setdefault(language.as_py(), Counter()).update(text.as_py().encode().lower().split())
+    for text, language in zip(sample["text"], sample["lang"]):
+        words.setdefault(language, Counter()).update(text.encode().lower().split())
     words = {k: v for k, v in words.items() if v}
-    return LanguageModel(words) if words else None
+    if not words:
+        return None
+    model = LanguageModel(words)
+    rate = _Costs(model).texts(sample["text"]).min(axis=1) / _sizes(sample["text"])
+    model.limit = STRANGER * max((x for x, text in zip(rate, sample["text"]) if len(text) >= 100), default=np.inf)
+    return model
 
 
 def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The documents with lang_pred and score, in place of columns of these names.
+    """The documents with lang_pred, score and familiar, in place of columns of these names.
 
     ``score`` is the probability of the language, if all are equally likely
-    before the text is read.  A text that is null or has no letter gets
-    ``und`` and 0, as does every text without a model.  Ties go to the first
+    before the text is read.  It compares the known languages only, so
+    ``familiar`` tells whether the text can be in one of them at all.  A text that is null or has no letter gets
+    ``und``, 0 and false, as does every text without a model.  Ties go to the first
     language in order.
     """
-    kept = documents.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
+    kept = documents.drop("lang_pred", "score", "familiar").withColumn("text", F.col("text").cast("string"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         costs = _Costs(model) if model else None
         for batch in batches:
             for part in text_slices(batch, "text"):
                 texts = texts_of(part.column("text"))
-                found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+                found, scores, familiar = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
                 if costs:
                     bits = costs.texts(texts)
                     best = bits.argmin(axis=1)
                     chance = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+                    near = bits.min(axis=1) <= model.limit * _sizes(texts)
                     for i, text in enumerate(texts):
                         if any(map(str.isalpha, text)):
-                            found[i], scores[i] = model.languages[best[i]], chance[i]
-                yield pa.record_batch([*part.columns, pa.array(found, pa.string()), pa.array(scores)],
-                                      [*part.schema.names, "lang_pred", "score"])
+                            found[i], scores[i], familiar[i] = model.languages[best[i]], chance[i], near[i]
+                yield pa.record_batch([*part.columns, pa.array(found, pa.string()), pa.array(scores), pa.array(familiar)],
+                                      [*part.schema.names, "lang_pred", "score", "familiar"])
 
-    return kept.transform(small_batches).mapInArrow(predict, schema_with(kept, "lang_pred string, score double"))
+    return kept.transform(small_batches).mapInArrow(predict, schema_with(kept, "lang_pred string, score double, familiar boolean"))
