@@ -18,13 +18,22 @@ from cadenza.sources.store import table_path
 LEAST_SCORE = 0.5  # documents go whose best language is less likely than this
 
 
+def set_apart(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with other names for columns that an operator would replace, and how to name them back."""
+    taken = {name: f"_own_{name}" for name in names if name in docs.columns}
+    return docs.withColumnsRenamed(taken), {other: name for name, other in taken.items()}
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in one of the languages that ``docs`` names.
 
-    Empty and null texts go, and so do those without a letter.
+    Empty and null texts go, and so do those without a letter and those in
+    languages that no document names.
     """
-    found = language.identify(docs, language.learn(docs))
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    apart, back = set_apart(docs, "lang_pred", "score", "familiar")
+    found = language.identify(apart, language.learn(docs))
+    known = found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE) & F.col("familiar"))
+    return known.select(apart.columns).withColumnsRenamed(back)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +49,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur more than once; those with nothing left go."""
-    left = repeats.remove_repeats(docs).filter(F.col("n_words") > F.col("n_removed"))
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    apart, back = set_apart(docs, "n_words", "n_removed")
+    left = repeats.remove_repeats(apart).filter(F.col("n_words") > F.col("n_removed"))
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(apart.columns).withColumnsRenamed(back)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
