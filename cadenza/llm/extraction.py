@@ -19,15 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.layouts import made_up_page
+from cadenza.llm.layouts import TELLING, USUAL_WORDS, made_up_page
 from cadenza.llm.markup import Block, blocks
 from cadenza.llm.rows import schema_with, small_batches
 from cadenza.llm.tokens import texts_of
 
-PATH_SLOTS, WORD_SLOTS, NUMBERS = 320, 32, 5
+PATH_SLOTS, WORD_SLOTS, NUMBERS = 288, 64, 5
 WIDTH = PATH_SLOTS + WORD_SLOTS + NUMBERS
 HIDDEN = 24
-TRAINING_PAGES, ROUNDS, TOGETHER = 2400, 12, 32
+TRAINING_PAGES, ROUNDS, TOGETHER = 3000, 12, 32
 
 _slots: dict[tuple[str, int], int] = {}
 
@@ -46,10 +46,11 @@ def _vectors(page: list[Block]) -> np.ndarray:
     for row, block in zip(out, page):
         for depth, entry in enumerate(reversed(block.path)):
             for name in re.split(r"[\s_-]+", entry):
-                row[_slot(name, PATH_SLOTS)] += 1 / (1 + 0.3 * depth)
+                row[_slot(name if name in TELLING else "", PATH_SLOTS)] += 1 / (1 + 0.3 * depth)
         words = block.text.lower().split()
         for word in words:
-            row[PATH_SLOTS + _slot(word.strip(".,;:!?"), WORD_SLOTS)] += 1
+            word = word.strip(".,;:!?")
+            row[PATH_SLOTS + _slot(word if word in USUAL_WORDS else "", WORD_SLOTS)] += 1
         row[PATH_SLOTS:-NUMBERS] /= max(1, np.linalg.norm(row[PATH_SLOTS:-NUMBERS]))
         size = len(block.text)
         row[-NUMBERS:] = (np.log1p(size) / 5, min(1, block.linked / size), block.text[-1] in ".!?", len(words) < 4, 1)
@@ -127,9 +128,9 @@ class BlockLabeller:
     def learn(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = ROUNDS, seed: int = 5) -> None:
         rng = np.random.default_rng(seed)
         weights = [*self.ahead.weights, *self.behind.weights, *self.last]
-        first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
+        first, second, sums = ([np.zeros_like(w) for w in weights] for _ in range(3))
         step, total = 0, rounds * -(-len(pages) // TOGETHER)
-        for _ in range(rounds):
+        for turn in range(rounds):
             by_length = sorted(rng.permutation(len(pages)), key=lambda i: len(pages[i]) // 8)
             groups = [by_length[i:i + TOGETHER] for i in range(0, len(pages), TOGETHER)]
             for g in rng.permutation(len(groups)):
@@ -148,6 +149,11 @@ class BlockLabeller:
                     m += 0.1 * (s - m)
                     v += 0.01 * (s * s - v)
                     w -= 0.01 * (1 - step / (total + 1)) * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
+                if turn >= rounds // 2:  # the mean of the later steps depends less on single pages
+                    for w, s in zip(weights, sums):
+                        s += w / len(groups) / (rounds - rounds // 2)
+        for w, s in zip(weights, sums):
+            w[:] = s
 
 
 @cache

@@ -8,21 +8,21 @@ import random
 PARTS = {
     "menu": ["nav", "navbar", "menu", "main-menu", "topnav", "breadcrumb", "pagination", "tabs", "links", "navigation"],
     "header": ["header", "site-header", "masthead", "top-bar", "branding", "logo", "banner-top", "page-head"],
-    "footer": ["footer", "site-footer", "bottom", "copyright", "legal", "colophon", "imprint", "foot"],
+    "footer": ["footer", "site-footer", "bottom", "copyright", "legal", "colophon", "imprint", "foot", "fuss", "pied"],
     "sidebar": ["sidebar", "side-bar", "aside", "widget", "related", "related-posts", "most-read", "recommended", "left-col", "right-rail"],
     "advert": ["ad", "ads", "advert", "advertisement", "sponsored", "sponsor", "promo", "promotion", "ad-slot", "adsbox", "commercial"],
     "notice": ["cookie", "cookie-notice", "consent", "gdpr", "notice", "alert", "popup", "modal", "subscribe", "newsletter", "paywall"],
     "comments": ["comments", "comment", "comment-list", "responses", "discussion", "disqus", "replies", "reader-comments"],
     "share": ["share", "social", "share-buttons", "tags", "byline-links", "toolbar", "follow-us"],
     "article": ["article", "content", "post", "entry-content", "article-body", "story", "post-content", "main-content", "text",
-                "body-text", "entry", "blog-post", "story-body", "page-content"],
+                "body-text", "entry", "blog-post", "story-body", "page-content", "inhalt", "contenu", "contenido"],
     "plain": ["wrapper", "container", "row", "col-8", "page", "outer", "site", "grid", "inner", "section", "block", "box"],
 }
 # Words that are usual outside the article, in English, German, French and Spanish.
 USUAL = {
     "menu": "home about contact news sport search login startseite kontakt suche anmelden accueil contact connexion inicio contacto buscar",
     "header": "welcome search login subscribe menu willkommen bienvenue bienvenido magazine online",
-    "footer": "copyright rights reserved privacy terms imprint impressum datenschutz mentions legales aviso legal derechos ©",
+    "footer": "copyright all rights reserved privacy policy terms imprint impressum datenschutz mentions legales aviso legal derechos ©",
     "sidebar": "related popular latest trending more read also mehr beliebt articles similaires relacionados",
     "advert": "advertisement sponsored buy now sale offer free discount anzeige jetzt kaufen publicité achetez oferta compra",
     "notice": "cookies we use accept consent privacy agree akzeptieren zustimmen accepter acceptar aceptar subscribe newsletter",
@@ -30,6 +30,11 @@ USUAL = {
     "share": "share tweet facebook email print teilen partager compartir tags",
     "form": "name email submit send message password required senden envoyer enviar",
 }
+# Tags and parts of names that say something about a block.  Any other name could stand for anything.
+TELLING = frozenset("a article aside b blockquote body button center dd div dl dt em font footer form h1 h2 h3 h4 h5 h6 header label li main "
+                    "nav ol p pre section span strong table td th tr ul".split()
+                    + [x for names in PARTS.values() for name in names for x in name.split("-")])
+USUAL_WORDS = frozenset(" ".join(USUAL.values()).split())
 _SOUNDS = "a e i o u th er on an re he in ed nd ha at en es of or sch ung keit eau ment que ción ado la de le el tion ß é ñ".split()
 
 
@@ -39,11 +44,15 @@ class Page:
     def __init__(self, rng: random.Random):
         self.rng, self.html, self.labels = rng, [], []
         self.semantic = rng.random() < 0.5
+        # Many sites name nothing, or by rules of their own.  Some names even belong to other parts.
+        self.naming = rng.choices(["usual", "none", "own", "mixed"], [62, 15, 17, 6])[0]
+        self.table = self.naming != "usual" and rng.random() < 0.4
 
     def words(self, n: int, part: str | None = None) -> str:
         rng, out = self.rng, []
+        share = rng.choice([0.35, 0.35, 1])
         for _ in range(n):
-            usual = part in USUAL and rng.random() < 0.35
+            usual = part in USUAL and rng.random() < share
             out.append(rng.choice(USUAL[part].split()) if usual else "".join(rng.choices(_SOUNDS, k=rng.randint(1, 4))))
         if rng.random() < 0.8:
             out[0] = out[0].capitalize()
@@ -63,8 +72,15 @@ class Page:
     def open(self, part: str, tag: str | None = None) -> str:
         rng = self.rng
         tag = tag if tag and (self.semantic or rng.random() < 0.3) else "div"
-        named = tag == "div" or rng.random() < 0.3
+        if self.table and part != "plain":
+            self.html.append(rng.choice(["<tr><td>", "<tr><td colspan=2>", "<tr><td width=150>"]))
+            return "</td></tr>"
+        named = self.naming != "none" and (tag == "div" or rng.random() < 0.3)
         names = rng.sample(PARTS[part], rng.choice([1, 1, 2]))
+        if self.naming == "own" or self.naming == "mixed" and rng.random() < 0.3:
+            names = ["-".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=rng.randint(2, 6))) for _ in range(rng.choice([1, 2])))]
+        elif self.naming == "mixed" and rng.random() < 0.3:
+            names += rng.sample(PARTS[rng.choice(list(PARTS))], 1)
         self.html.append(f'<{tag} {rng.choice(["class", "class", "id"])}="{" ".join(names)}">' if named else f"<{tag}>")
         return f"</{tag}>"
 
@@ -106,7 +122,9 @@ class Page:
         for _ in range(rng.choice([1, 2, 4, 8, 14])):
             kind = rng.random()
             if kind < 0.8:
-                self.text(rng.choice(["p"] * 8 + ["div", "blockquote", "pre"]), rng.choice([1, 3, 12, 40, 90]), True)
+                # Where names tell the parts apart, an article may also say what usually stands elsewhere.
+                odd = rng.choice(list(USUAL)) if self.naming == "usual" and rng.random() < 0.2 else None
+                self.text(rng.choice(["p"] * 8 + ["div", "blockquote", "pre"]), rng.choice([1, 3] if odd else [1, 3, 12, 40, 90]), True, odd)
             elif kind < 0.87:
                 self.text(rng.choice(["h2", "h3"]), rng.randint(1, 8), True)
             elif kind < 0.93:
@@ -116,6 +134,8 @@ class Page:
                 self.html.append("</ul>")
             else:
                 self.other(rng.choice(["advert", "share", "sidebar", "notice"]))
+        if self.naming == "usual" and rng.random() < 0.15:
+            self.text("p", rng.randint(1, 4), True, "footer")  # a licence line of the article itself
         self.html += reversed(ends)
 
 
@@ -124,6 +144,7 @@ def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
     page = Page(rng)
     page.html.append("<html><head><title>x</title></head><body>")
     wrapped = [page.open("plain") for _ in range(rng.choice([0, 0, 1, 2]))]
+    page.html.append("<table>" * page.table)
     for part in ("notice", "header", "menu", "advert", "sidebar"):
         if rng.random() < (0.8 if part == "menu" else 0.4):
             page.other(part)
@@ -135,5 +156,5 @@ def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
         page.form()
     if rng.random() < 0.85:
         page.other("footer")
-    page.html += [*wrapped, "</body></html>"]
+    page.html += ["</table>" * page.table, *wrapped, "</body></html>"]
     return "".join(page.html), page.labels
