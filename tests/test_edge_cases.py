@@ -201,3 +201,11 @@ def test_media_type_by_country(store):
     assert rows_of(markets.media_type_by_country(store)) == sorted([
         ("USA", 1, "File", 8, 11, 11.0, 100.0), ("France", 1, "File", 1, 1, 1.0, 100.0),
         ("Canada", 1, "File", 2, 2, 2.0, 100.0), (None, 1, "File", 1, 1, 1.0, 100.0)], key=str)
+
+
+def test_customer_affinity(store):
+    # An invoice without lines adds its total where artist and genre are unknown.
+    assert rows_of(customers.customer_affinity(store)) == sorted([
+        (1, "Ana", "Lee", "North", "Rock", 4, 8.0), (1, "Ana", "Lee", "South", "Jazz", 1, 3.0), (1, "Ana", "Lee", "South", "Latin", 1, 1.0),
+        (2, "Ana", "Lee", "South", "Folk", 1, 1.0), (2, "Ana", "Lee", "South", "Jazz", 1, 1.0), (3, "Bo", "Kim", None, None, 1, 7.0),
+        (4, "Cy", "Roy", "South", "Latin", 3, 3.0), (6, "Ed", "Orr", "North", "Rock", 2, 2.0), (6, "Ed", "Orr", "South", "Jazz", 1, 1.0)], key=str)
