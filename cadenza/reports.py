@@ -17,6 +17,7 @@ from cadenza.plans import (
     catalogue,
     customers,
     facts,
+    forecast,
     markets,
     models,
     movement,
@@ -24,8 +25,10 @@ from cadenza.plans import (
     network,
     patterns,
     people,
+    prices,
     products,
     quality,
+    reach,
     refresh,
     retention,
     sessions,
@@ -387,6 +390,18 @@ def repurchase_curve(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return movement.repurchase_curve(Store(spark, folder), **kw)
 
 
+def revenue_forecast(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return forecast.revenue_forecast(Store(spark, folder), **kw)
+
+
+def buyers_by_date_range(spark: SparkSession, folder: str, target: str | None = None, **kw) -> DataFrame:
+    return reach.buyers_by_date_range(Store(spark, folder), _target(spark, target, "buyer-sketches"), **kw)
+
+
+def price_before_sale(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_before_sale(Store(spark, folder))
+
+
 # Patterns.
 
 def album_bundles(spark: SparkSession, folder: str, **kw) -> DataFrame:
