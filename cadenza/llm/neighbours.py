@@ -5,11 +5,13 @@ largest inner product then means the smallest distance.  Sums of components
 with normal weights (a 2-stable law) project them onto a few dimensions, where
 the squared distance of two vectors is their true one times a chi-square
 variable.  So once a query knows ``k`` candidates, a better one lies within a
-projected radius with a known probability, and the search ends at that radius.
+projected radius with a known probability.
 
 A kd-tree over the projections puts close vectors in the same cell.  A query
-first searches its own cell, which gives it a radius, and then the cells that
-the radius reaches, nearest first.
+first searches its own cell, and then those that its radius reaches.  It
+compares vectors in the order of their projected distance, and the radius
+shrinks with every better candidate.  The search ends where the next vector
+lies beyond it: the chi-square test then says that no better one is likely.
 """
 
 from __future__ import annotations
@@ -24,11 +26,12 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.files import stored
 
-DIMENSIONS = 8
+DIMENSIONS = 16
 CELL_ROWS = 2048  # vectors in a cell, about
 SAMPLE_ROWS = 50_000  # vectors that the tree's cuts are taken from, about
 QUERY_BLOCK = 20_000  # queries that are sent to all tasks at a time, about
-FOUND = 0.97  # the chance that a true neighbour lies within the search radius
+FOUND = 0.95  # the chance that a true neighbour lies within the search radius
+FIRST_STEP = 64  # vectors that are compared before the first stopping test; each step doubles
 
 
 def chi_square_limit(chance: float, dimensions: int) -> float:
@@ -73,17 +76,48 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(-1, size).astype(np.float64)
 
 
-def _best(queries: np.ndarray, ids: np.ndarray, own: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For one query: the ``k`` best of the vectors and their exact products, ties to smaller ids."""
-    score = (vectors * queries).sum(axis=1)
-    score[ids == own] = -np.inf
-    if len(score) > k:
-        near = np.flatnonzero(score >= np.partition(score, -k)[-k])
-    else:
-        near = np.arange(len(score))
-    near = near[score[near] > -np.inf]
-    near = near[np.lexsort([ids[near], -score[near]])][:k]
-    return near, score[near]
+class Found:
+    """The best candidates of each query that one task has seen, and the radius that they leave to search.
+
+    ``score`` and ``number`` are those of each query's ``k``-th candidate from
+    an earlier search, which a new one has to beat.
+    """
+
+    def __init__(self, queries: np.ndarray, ids: np.ndarray, k: int, longest: float, limit: float, score: np.ndarray, number: np.ndarray):
+        self.queries, self.ids, self.k = queries, ids, k
+        self.longest, self.limit = longest, limit
+        self.scale = np.sqrt(longest / (queries * queries).sum(axis=1))
+        self.score, self.number = score.copy(), number.copy()
+        self.best = [(np.empty(0), np.empty(0, np.int64))] * len(ids)
+
+    def radius(self, q: int | slice) -> np.ndarray:
+        """Squared projected distance within which a better candidate lies with the chosen chance."""
+        return self.limit * np.maximum(0, 2 * self.longest - 2 * self.score[q] * self.scale[q])
+
+    def compare(self, q: int, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Take what beats the ``k``-th candidate of query ``q``."""
+        near = np.flatnonzero(vectors @ self.queries[q] >= self.score[q] - 1e-9 * self.longest)
+        near = near[ids[near] != self.ids[q]]
+        # A sum for each row gives equal vectors equal scores, which a matrix product doesn't promise.
+        score, number = (vectors[near] * self.queries[q]).sum(axis=1), ids[near]
+        ahead = (score > self.score[q]) | (score == self.score[q]) & (number < self.number[q])
+        if ahead.any():
+            score, number = (np.concatenate(x) for x in zip(self.best[q], (score[ahead], number[ahead])))
+            order = np.lexsort([number, -score])
+            first = np.sort(np.unique(number[order], return_index=True)[1])[:self.k]
+            self.best[q] = score, number = score[order][first], number[order][first]
+            if len(score) == self.k:
+                self.score[q], self.number[q] = score[-1], number[-1]
+
+    def walk(self, q: int, away: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare vectors with query ``q`` by projected distance, until the next one is beyond the radius."""
+        near = np.flatnonzero(away <= self.radius(q))
+        near = near[np.argsort(away[near])]
+        done, step = 0, FIRST_STEP
+        while done < len(near) and away[near[done]] <= self.radius(q):
+            rows = near[done:done + step]
+            self.compare(q, ids[rows], vectors[rows])
+            done, step = done + step, 2 * step
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float = FOUND) -> DataFrame:
@@ -93,8 +127,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float =
     vector is null, if the vector is zero or has a null or non-finite
     component, or if its length isn't the usual one.  A query's own id is no
     candidate.  Returns query_id, rank (from 1), vec_id and score, ties to the
-    smaller vec_id; all candidates if there are fewer than ``k``.  Each true
-    neighbour is found with a chance of about ``found``.
+    smaller vec_id; all candidates if there are fewer than ``k``.  Rows that
+    share a vec_id count as one, with the best of their scores.  Each true
+    neighbour is found with a chance of about ``found`` or more.
     """
     spark = vectors.sparkSession
     whole = F.col("embedding").cast("array<double>")
@@ -133,42 +168,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float =
                     .repartitionByRange(max(1, math.ceil(rows / (4 * CELL_ROWS))), "cell", "vec_id")
                     .sortWithinPartitions("cell", "vec_id"), "vectors")
 
-    def search(block: pa.Table, radius: np.ndarray | None, last: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
-        """The best vectors for queries in whose own cell (or else radius) they lie.
-
-        ``last`` has the score and id of each query's ``k``-th candidate so far.
-        Vectors behind it are left out.
-        """
-        sent = spark.sparkContext.broadcast((block.column("vec_id").to_numpy(),
-                                             _matrix(block.column("embedding").combine_chunks(), size), radius, last))
+    def search(block: pa.Table, last: tuple[np.ndarray, np.ndarray], at_home: bool) -> DataFrame:
+        """Better candidates than ``last`` from each query's own cell, or else from all others that its radius reaches."""
+        sent = spark.sparkContext.broadcast((_matrix(block.column("embedding").combine_chunks(), size), block.column("vec_id").to_numpy(), last))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, asked, radius, last = sent.value
+            asked, ids, last = sent.value
+            seen = Found(asked, ids, k, longest, limit, *last)
             here = project(asked, True)
             home = tree.cell(here)
             for batch in batches:
                 cells, own, data = batch.column("cell").to_numpy(), batch.column("vec_id").to_numpy(), _matrix(batch.column("embedding"), size)
-                flat, out = project(data, False), []
+                flat = project(data, False)
                 cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(cells)]
                 for a, b in zip(cuts, cuts[1:]):
-                    if radius is None:
+                    if at_home:
                         near = np.flatnonzero(home == cells[a])
                     else:
                         gap = np.maximum(0, np.maximum(tree.low[cells[a]] - here, here - tree.high[cells[a]]))
-                        near = np.flatnonzero((gap * gap).sum(axis=1) <= radius)
+                        near = np.flatnonzero(((gap * gap).sum(axis=1) <= seen.radius(slice(None))) & (home != cells[a]))
                     for q in near:
-                        kept = slice(a, b)
-                        if radius is not None:
-                            away = flat[a:b] - here[q]
-                            kept = a + np.flatnonzero((away * away).sum(axis=1) <= radius[q])
-                        best, score = _best(asked[q], own[kept], ids[q], data[kept], k)
-                        if last is not None:
-                            behind, number = last[0][q], last[1][q]
-                            ahead = (score > behind) | (score == behind) & (own[kept][best] < number)
-                            best, score = best[ahead], score[ahead]
-                        out.append((np.full(len(best), ids[q]), own[kept][best], score))
-                if out:
-                    yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "vec_id", "score"])
+                        away = flat[a:b] - here[q]
+                        seen.walk(q, np.einsum("ij,ij->i", away, away), own[a:b], data[a:b])
+            out = [(np.full(len(score), x), number, score) for x, (score, number) in zip(ids, seen.best) if len(score)]
+            if out:
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "vec_id", "score"])
 
         return placed.mapInArrow(scan, "query_id long, vec_id long, score double")
 
@@ -183,14 +207,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float =
         block = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).toArrow()
         if not block.num_rows:
             continue
-        near = stored(ranked(search(block, None)), "near")
+        asked_ids = block.column("vec_id").to_pylist()
+        nothing = np.full(len(asked_ids), -np.inf), np.zeros(len(asked_ids), np.int64)
+        near = stored(ranked(search(block, nothing, True)), "near")
         known = near.filter(F.col("rank") == k).select("query_id", "score", "vec_id").toArrow()
         worst = {query: (score, number) for query, score, number in zip(*(x.to_pylist() for x in known.columns))}
-        asked_ids = block.column("vec_id").to_pylist()
-        square = (_matrix(block.column("embedding").combine_chunks(), size) ** 2).sum(axis=1)
-        least, number = (np.array(x) for x in zip(*(worst.get(x, (-np.inf, 0)) for x in asked_ids)))
-        product = least * np.sqrt(longest / square)
-        more = search(block, limit * np.maximum(0, 2 * longest - 2 * product), (least, number))
+        last = tuple(np.array(x) for x in zip(*(worst.get(x, (-np.inf, 0)) for x in asked_ids)))
+        more = search(block, last, False)
         results.append(stored(ranked(near.drop("rank").unionByName(more)), "neighbours"))
     if not results:
         return empty
