@@ -31,7 +31,7 @@ CELL_ROWS = 2048  # vectors in a cell, about
 SAMPLE_ROWS = 50_000  # vectors that the tree's cuts are taken from, about
 QUERY_BLOCK = 20_000  # queries that are sent to all tasks at a time, about
 FOUND = 0.95  # the chance that a true neighbour lies within the search radius
-FIRST_STEP = 64  # vectors that are compared before the first stopping test; each step doubles
+FIRST_STEP = 256  # vectors that are compared before the first stopping test; each step doubles
 
 
 def chi_square_limit(chance: float, dimensions: int) -> float:
@@ -110,7 +110,10 @@ class Found:
                 self.score[q], self.number[q] = score[-1], number[-1]
 
     def walk(self, q: int, away: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Compare vectors with query ``q`` by projected distance, until the next one is beyond the radius."""
+        """Compare vectors with query ``q`` by projected distance, until the next one is beyond the radius.
+
+        Vectors whose distance is not a number are left out.
+        """
         near = np.flatnonzero(away <= self.radius(q))
         near = near[np.argsort(away[near])]
         done, step = 0, FIRST_STEP
@@ -172,24 +175,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, found: float =
         """Better candidates than ``last`` from each query's own cell, or else from all others that its radius reaches."""
         sent = spark.sparkContext.broadcast((_matrix(block.column("embedding").combine_chunks(), size), block.column("vec_id").to_numpy(), last))
 
+        def reach(cell: int, here: np.ndarray, home: np.ndarray, seen: Found) -> np.ndarray:
+            """Which queries have to look into a cell."""
+            if at_home:
+                return home == cell
+            gap = np.maximum(0, np.maximum(tree.low[cell] - here, here - tree.high[cell]))
+            return ((gap * gap).sum(axis=1) <= seen.radius(slice(None))) & (home != cell)
+
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked, ids, last = sent.value
             seen = Found(asked, ids, k, longest, limit, *last)
             here = project(asked, True)
             home = tree.cell(here)
             for batch in batches:
+                if not batch.num_rows:
+                    continue
                 cells, own, data = batch.column("cell").to_numpy(), batch.column("vec_id").to_numpy(), _matrix(batch.column("embedding"), size)
                 flat = project(data, False)
-                cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(cells)]
-                for a, b in zip(cuts, cuts[1:]):
-                    if at_home:
-                        near = np.flatnonzero(home == cells[a])
-                    else:
-                        gap = np.maximum(0, np.maximum(tree.low[cells[a]] - here, here - tree.high[cells[a]]))
-                        near = np.flatnonzero(((gap * gap).sum(axis=1) <= seen.radius(slice(None))) & (home != cells[a]))
-                    for q in near:
-                        away = flat[a:b] - here[q]
-                        seen.walk(q, np.einsum("ij,ij->i", away, away), own[a:b], data[a:b])
+                cuts = np.array([0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(cells)])
+                reached = np.stack([reach(cell, here, home, seen) for cell in cells[cuts[:-1]]])
+                squares = (flat * flat).sum(axis=1)
+                for q in np.flatnonzero(reached.any(axis=0)):
+                    away = squares - 2 * (flat @ here[q]) + here[q] @ here[q]
+                    if not reached[:, q].all():
+                        away[~np.repeat(reached[:, q], np.diff(cuts))] = np.nan
+                    seen.walk(q, away, own, data)
             out = [(np.full(len(score), x), number, score) for x, (score, number) in zip(ids, seen.best) if len(score)]
             if out:
                 yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "vec_id", "score"])
