@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,26 +24,55 @@ def joined_ids(ids: str) -> F.Column:
 def album_bundles(store: Store, min_baskets: int = 20) -> DataFrame:
     """Sets of two or more albums that at least ``min_baskets`` invoices hold together.
 
-    A frequent-pattern tree finds them, so sets that are too rare are never
-    formed.  ``lift`` compares the set with albums sold independently.
+    Each set is found at its least sold album, from what else the invoices with
+    that album hold that sells better.  So a hit album meets only the few
+    albums above it, equal invoices count as one row, and sets that are too
+    rare are never formed.  ``lift`` compares the set with albums sold
+    independently.
     """
+    lines = store.invoice_line.select("invoice_id", "track_id")
     albums = store.track.filter("album_id is not null").select("track_id", "album_id")
-    lines = store.invoice_line.select("invoice_id", "track_id").distinct()
-    baskets = (join_tracks(store, lines, albums).groupBy("invoice_id").agg(F.collect_set("album_id").alias("items"))
-               .select("items").checkpoint())
+    sales = lines.groupBy("track_id").count().join(albums, "track_id").groupBy("album_id").agg(F.sum("count").alias("sales"))
+    ordered = albums.join(sales, "album_id").select("track_id", F.struct("sales", "album_id").alias("album"))
+    baskets = (join_tracks(store, lines, ordered).groupBy("invoice_id")
+               .agg(F.array_sort(F.collect_set("album"))["album_id"].alias("items")).select("items").checkpoint())
     n = baskets.count()
-    if not n:
-        return store.spark.createDataFrame([], "album_ids string, albums int, baskets long, lift double")
-    # Half a basket less, so that no rounding of the share asks for one more.
-    found = FPGrowth(itemsCol="items", minSupport=(min_baskets - 0.5) / n).fit(baskets).freqItemsets.checkpoint()
-    single = found.filter(F.size("items") == 1).select(F.col("items")[0].alias("album"), F.col("freq").alias("sold"))
-    sets = found.filter(F.size("items") > 1).select(F.array_sort("items").alias("ids"), "freq")
+    single = baskets.select(F.explode("items").alias("album")).groupBy("album").agg(F.count(F.lit(1)).alias("sold"))
+    above = (baskets.select("items", F.posexplode("items").alias("i", "album")).filter("i < size(items) - 1")
+             .groupBy("album", F.expr("slice(items, i + 2, size(items))").alias("others")).agg(F.count(F.lit(1)).alias("baskets")))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
+        for album, held in groupby(rows, itemgetter(0)):
+            if found := list(frequent_sets((album,), [x[1:] for x in held], min_baskets)):
+                yield pa.record_batch([pa.array([sorted(ids) for ids, _ in found]), pa.array([times for _, times in found])], ["ids", "freq"])
+
+    found = above.repartition("album").sortWithinPartitions("album").mapInArrow(sets, "ids array<long>, freq long").checkpoint()
     share = F.product(F.col("sold") / n)
-    return (sets.withColumn("album", F.explode("ids")).join(single, "album").groupBy("ids", "freq").agg(share.alias("chance"))
+    return (found.withColumn("album", F.explode("ids")).join(single, "album").groupBy("ids", "freq").agg(share.alias("chance"))
             .select(joined_ids("ids").alias("album_ids"), F.size("ids").alias("albums"), F.col("freq").alias("baskets"),
                     (F.col("freq") / n / F.col("chance")).alias("lift")))
 
 
+def frequent_sets(ids: tuple[int, ...], held: list[tuple[list[int], int]], least: int) -> Iterator[tuple[tuple[int, ...], int]]:
+    """Sets that add to ``ids`` items held together at least ``least`` times, each with that number.
+
+    ``held`` has the items that follow ``ids``, always in the same order, and how often they occur so.
+    """
+    times, rest = Counter(), defaultdict(list)
+    for items, n in held:
+        for item in items:
+            times[item] += n
+    for items, n in held:
+        for i, item in enumerate(items[:-1], 1):
+            if times[item] >= least:
+                rest[item].append((items[i:], n))
+    for item, n in times.items():
+        if n >= least:
+            yield (*ids, item), n
+            yield from frequent_sets((*ids, item), rest[item], least)
+
+
 def genre_take_up_paths(store: Store, min_share: float = 0.05) -> DataFrame:
     """Orders of two or more genres that at least ``min_share`` of the customers follow.
 

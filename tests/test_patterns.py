@@ -67,6 +67,18 @@ def test_album_bundles(store):
     assert got == want and max(v[0] for v in want.values()) < 5
 
 
+def test_frequent_sets_of_any_size():
+    rng = random.Random(3)
+    baskets = [(sorted(rng.sample(range(9), rng.randint(0, 6))), rng.randint(1, 4)) for _ in range(300)]
+    want = Counter()
+    for items, n in baskets:
+        for k in range(1, 7):
+            for s in combinations(items, k):
+                want[s] += n
+    got = dict(patterns.frequent_sets((), baskets, 20))
+    assert got == {s: n for s, n in want.items() if n >= 20} and max(map(len, got)) > 2
+
+
 @pytest.mark.parametrize("share", [0.05, 0.2])
 def test_genre_take_up_paths(store, share):
     day = {r.invoice_id: (r.customer_id, r.invoice_date.date()) for r in store.invoice.collect() if r.customer_id is not None}
