@@ -1,9 +1,10 @@
 """Refunds checked against the order lines they repay, while both arrive.
 
-Lines and refunds are joined as two streams, so each waits in the state store
-for the other however long that takes.  A line's refunds come out of the join
-in order, or all at once when the line is the late one.  Every batch judges
-them against what earlier batches left of the line.
+Both arrive as streams, and each waits for the other however long that takes:
+the lines in a table of three narrow columns, the refunds in a table of those
+whose line is still missing.  So no executor holds the lines in memory.  Every
+batch judges its refunds, and the waiting ones whose line has come, against
+what earlier batches left of the line.
 """
 
 from __future__ import annotations
@@ -55,28 +56,38 @@ def judge(refunds: DataFrame) -> DataFrame:
 def check_refunds(lines: DataFrame, refunds: DataFrame, judged: str, held: str, checkpoint: str) -> StreamingQuery:
     """Judge refunds into ``judged`` as soon as their line is known, and copy those held back to ``held``.
 
-    Both folders get one subfolder for each batch, named by its id.  A batch
-    that is repeated after a failure starts from the same earlier batches and
-    replaces its own output, so no refund is accepted twice.
+    Each folder gets one subfolder for each batch, named by its id, and so do
+    the lines and waiting refunds that are kept beside the query's checkpoint.
+    A batch that is repeated after a failure starts from the same earlier
+    batches and replaces its own output, so no refund is accepted twice.
     """
-    sold = lines.dropDuplicates(["invoice_line_id"]).select(
-        F.col("invoice_line_id").alias("line"), F.col("quantity").cast("long").alias("units"),
-        line_revenue().cast("decimal(38,2)").alias("value"))
-    due = refunds.join(sold, F.col("invoice_line_id") == F.col("line")).select(
-        "refund_id", "invoice_line_id", "refunded_at", "quantity", "amount", "units", "value")
+    known, waiting = os.path.join(checkpoint, "known_lines"), os.path.join(checkpoint, "waiting_refunds")
+    sold = lines.select("invoice_line_id", F.col("quantity").cast("long").alias("units"), line_revenue().cast("decimal(38,2)").alias("value"))
+    asked = refunds.select("refund_id", "invoice_line_id", "refunded_at", "quantity", "amount")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark, part = batch.sparkSession, f"batch={batch_id:012d}"
+        batch.filter("units is not null").select(*sold.columns).write.mode("overwrite").parquet(os.path.join(known, part))
+        due = batch.filter("units is null").select(*asked.columns)
+        before = os.path.join(waiting, f"batch={batch_id - 1:012d}")
+        if path_exists(spark, before):
+            due = due.unionByName(spark.read.schema(asked.schema).parquet(before))
+        # Line ids grow with time, so the bounds leave out most files of other times.
+        least, most = due.agg(F.min("invoice_line_id"), F.max("invoice_line_id")).first()
+        found = (spark.read.schema(sold.schema.add("batch", "long")).parquet(known)
+                 .filter((F.col("batch") <= batch_id) & F.col("invoice_line_id").between(F.lit(least), F.lit(most))).drop("batch")
+                 .join(due.select("invoice_line_id"), "invoice_line_id", "left_semi").dropDuplicates(["invoice_line_id"]))
         left = earlier(spark, judged, batch_id).groupBy("invoice_line_id").agg(
             F.min("units_left").alias("units_left"), F.min("value_left").alias("value_left"))  # never grows again
-        known = batch.join(left, "invoice_line_id", "left").withColumns({
+        ready = due.join(found, "invoice_line_id").join(left, "invoice_line_id", "left").withColumns({
             "units_left": F.coalesce("units_left", "units"), "value_left": F.coalesce("value_left", "value")})
-        judge(known.drop("units", "value")).write.mode("overwrite").parquet(os.path.join(judged, part))
-        (spark.read.schema(JUDGED).parquet(os.path.join(judged, part)).filter("status = 'held'")
-         .write.mode("overwrite").parquet(os.path.join(held, part)))
+        judge(ready.drop("units", "value")).write.mode("overwrite").parquet(os.path.join(judged, part))
+        done = spark.read.schema(JUDGED).parquet(os.path.join(judged, part))
+        done.filter("status = 'held'").write.mode("overwrite").parquet(os.path.join(held, part))
+        due.join(done, "refund_id", "left_anti").select(*asked.columns).write.mode("overwrite").parquet(os.path.join(waiting, part))
 
-    return (due.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return (sold.unionByName(asked, allowMissingColumns=True).writeStream.foreachBatch(process)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def earlier(spark: SparkSession, judged: str, batch_id: int) -> DataFrame:
