@@ -41,7 +41,8 @@ def customer_track_sales(store: Store, measure: str = HEADER) -> DataFrame:
             .groupBy("full_name", "track_name")
             .agg(F.sum("q").cast("bigint").alias("total_quantity"),
                  F.sum("s").cast(SUM_MONEY).alias("total_sales"))
-            .orderBy(F.col("total_quantity").desc_nulls_last()))
+            # Most quantities are 1; the names let the sort deal those rows over many tasks.
+            .orderBy(F.col("total_quantity").desc_nulls_last(), "full_name", "track_name"))
 
 
 def purchase_patterns(store: Store) -> DataFrame:
