@@ -175,3 +175,10 @@ def test_copurchase_pairs_same_when_invoices_are_split(spark, sf):
     split = sorted(tuple(r) for r in reports.track_copurchase_pairs(
         spark, folder(sf), min_baskets=2, hot_share=2e-5, hot_sample=1.0, blocks=3).collect())
     assert whole and split == whole
+
+
+def test_customer_track_sales_order_leaves_no_ties(spark):
+    rows = reports.customer_track_sales(spark, folder("sf0.001")).select("total_quantity", "full_name", "track_name").collect()
+    key = lambda r: (r.total_quantity is None, -(r.total_quantity or 0), r.full_name is not None, r.full_name or "",
+                     r.track_name is not None, r.track_name or "")
+    assert [key(r) for r in rows] == sorted(map(key, rows)) and len(set(rows)) == len(rows)
