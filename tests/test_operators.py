@@ -4,11 +4,13 @@ import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import percent, rounded_quotient
+from cadenza.operators.best_items import best_new_items
 from cadenza.operators.graph import ancestor_pairs, bipartite_pagerank, connected_components, tree_roots
 from cadenza.operators.joins import bounded_broadcast, skew_aware_join
 from cadenza.operators.ranking import global_rank, ranked_top_k
@@ -204,3 +206,20 @@ def test_skew_aware_join_equals_a_plain_join(spark, how):
     joined = skew_aware_join(facts, names, "k", how, keys=[1, 45, None])
     assert sorted(map(str, joined.collect())) == sorted(map(str, facts.join(names, "k", how).collect()))
     assert sorted(map(str, skew_aware_join(facts, names, "k", how).collect())) == sorted(map(str, joined.collect()))
+
+
+def test_best_new_items_are_those_of_all_scores(spark):
+    rng = np.random.default_rng(5)
+    users = rng.normal(1, 1, (150, 4)).astype(np.float32)
+    items = (rng.normal(0.3, 1, (400, 4)) * rng.pareto(2, (400, 1))).astype(np.float32)
+    seen = {(u, i) for u in range(150) for i in rng.choice(400, 20, False).tolist()}
+    seen |= {(0, i) for i in range(397)} | {(1, i) for i in np.argsort(-(items ** 2).sum(1))[:60].tolist()}
+    user_rows, item_rows = (spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(m)], f"{name} int, vec array<float>")
+                            for name, m in (("user", users), ("item", items)))
+    found = best_new_items(user_rows, item_rows, spark.createDataFrame(sorted(seen), "user int, item int"), k=5, first=40)
+    got = {(r.user, r.rank): (r.item, r.score) for r in found.collect()}
+    scores = users.astype(float) @ items.astype(float).T
+    for u in range(150):
+        new = sorted((-scores[u, i], i) for i in range(400) if (u, i) not in seen)[:5]
+        assert [got.pop((u, r + 1)) for r in range(len(new))] == [(i, pytest.approx(-s, rel=1e-5)) for s, i in new]
+    assert not got
