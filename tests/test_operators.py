@@ -15,6 +15,7 @@ from cadenza.operators.graph import ancestor_pairs, bipartite_pagerank, connecte
 from cadenza.operators.joins import bounded_broadcast, skew_aware_join
 from cadenza.operators.ranking import global_rank, ranked_top_k
 from cadenza.operators.sessions import session_starts
+from cadenza.sources.store import Store
 
 
 def test_global_rank_matches_window_rank(spark):
@@ -223,3 +224,11 @@ def test_best_new_items_are_those_of_all_scores(spark):
         new = sorted((-scores[u, i], i) for i in range(400) if (u, i) not in seen)[:5]
         assert [got.pop((u, r + 1)) for r in range(len(new))] == [(i, pytest.approx(-s, rel=1e-5)) for s, i in new]
     assert not got
+
+
+def test_store_bounds_task_sizes_unless_the_session_does(spark):
+    session = spark.newSession()
+    read, shuffled = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.set(read, "5m")
+    Store(session, "unread")
+    assert (session.conf.get(read), session.conf.get(shuffled)) == ("5m", "16m")
