@@ -54,6 +54,16 @@ def distinct_lines(store: Store) -> DataFrame:
     return store.invoice_line.dropDuplicates(["invoice_line_id"])
 
 
+def invoiced_lines(store: Store, invoices: DataFrame, how: str = "inner") -> DataFrame:
+    """invoice_line with exact repeat rows removed, joined to ``invoices``.
+
+    Repeats share their invoice, so lines dealt out by invoice are shuffled once
+    for both steps.
+    """
+    lines = store.invoice_line.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
+    return lines.join(invoices, "invoice_id", how)
+
+
 def per_track(lines: DataFrame, measure: str = HEADER) -> DataFrame:
     """Collapse lines to one row per track_id: sales and units."""
     return lines.groupBy("track_id").agg(
@@ -62,14 +72,18 @@ def per_track(lines: DataFrame, measure: str = HEADER) -> DataFrame:
     )
 
 
+def hot_tracks(store: Store) -> list[int]:
+    """The few tracks with a large share of all lines."""
+    return store.remembered("hot tracks", lambda: [r[0] for r in hot_keys(store.invoice_line, "track_id").collect()])
+
+
 def join_tracks(store: Store, rows: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
     """``rows``, several for each track, joined to a table with one row per track_id.
 
     A hit track has a row for almost every customer, so the few tracks with a
     large share of all lines are dealt over many tasks.
     """
-    hot = store.remembered("hot tracks", lambda: [r[0] for r in hot_keys(store.invoice_line, "track_id").collect()])
-    return skew_aware_join(rows, tracks, "track_id", how, keys=hot)
+    return skew_aware_join(rows, tracks, "track_id", how, keys=hot_tracks(store))
 
 
 def catalogue(store: Store, album: str = "inner", artist: str = "inner",

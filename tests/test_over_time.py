@@ -36,6 +36,15 @@ def test_any_range_can_be_asked(spark, scratch):
     assert found.keys() == exact.keys() and all(abs(found[c] - n) <= max(1, 0.07 * n) for c, n in exact.items())
 
 
+@pytest.mark.parametrize("hot", [None, [], ["a"]])
+def test_latest_before_in_one_piece_or_by_day(spark, hot):
+    noon = dt.datetime(2024, 5, 1, 12)
+    rows = [("ab"[i % 2], noon + dt.timedelta(hours=7 * (i // 4)), i, 100 + i) for i in range(40)]
+    df = spark.createDataFrame(rows, "key string, at timestamp_ntz, number int, price int")
+    got = {r.number: r.before for r in latest_before(df, "key", "at", "number", "price", "before", keys=hot).collect()}
+    assert got == {i: 100 + i // 4 * 4 - 2 + i % 2 if i >= 4 else None for i in range(40)}
+
+
 def test_latest_before_skips_ties_and_days(spark):
     noon = dt.datetime(2024, 5, 1, 12)
     day = dt.timedelta(days=1)
