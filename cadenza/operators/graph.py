@@ -194,44 +194,45 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     node has an edge, so no mass leaks and the scores sum to 1.
 
     Each sweep updates the right side from the left scores and then the left
-    side from the new right scores (Gauss-Seidel), which converges about
-    twice as fast as updating both from the old scores.  It stops when
-    no node's score has changed by more than ``rel_tol`` of itself since the
-    last check, a test that doesn't depend on the number of nodes.  The change
-    shrinks by a constant factor with each sweep, so this always happens.
+    side from the new right scores.  Plain repetition would shrink the error by
+    d squared a sweep.  Every sweep therefore also steps on from the two sweeps
+    before it with Chebyshev's weights, which for d = 0.85 shrink the error to
+    about a third a sweep.  It stops when a plain sweep would change no left
+    score by more than ``rel_tol`` of itself, a test that doesn't depend on the
+    number of nodes.
 
     Returns (side, node, score) with side 'left' or 'right'.
     """
     graph = _SkewedEdges(edges, hot_share, hot_sample, salt_buckets)
-    left_deg = _cut(graph.edges.groupBy("left").agg(F.count(F.lit(1)).alias("deg")))
+    left_deg = graph.edges.groupBy("left").agg(F.count(F.lit(1)).alias("deg"))
     right_deg = _cut(graph.edges.groupBy("right").agg(F.count(F.lit(1)).alias("deg")))
-    n = left_deg.count() + right_deg.count()
-    base = (1.0 - damping) / max(1, n)
-    ls = left_deg.withColumn("score", F.lit(1.0 / max(1, n)))
-    rs = right_deg.withColumn("score", F.lit(1.0 / max(1, n)))
-
-    def spread(src: DataFrame, src_key: str, dst_deg: DataFrame, dst_key: str) -> DataFrame:
+    ends = right_deg.agg(F.count(F.lit(1)), F.sum("deg")).first()
+    left_deg = _cut(left_deg)
+    n = max(1, left_deg.count() + ends[0])
+    base = (1.0 - damping) / n
+    # Without restarts the walk would visit nodes in proportion to their edges.
+    start = base + damping * F.col("deg") / F.lit(2.0 * (ends[1] or 1))
+    ls = left_deg.select("left", "deg", start.alias("score"), F.lit(0.0).alias("before"))
+
+    def spread(src: DataFrame, src_key: str, dst: DataFrame, dst_key: str) -> DataFrame:
         send = src.select(src_key, (F.col("score") / F.col("deg")).alias("m"))
         inflow = graph.along(send, src_key).groupBy(dst_key).agg(F.sum("m").alias("inflow"))
-        return dst_deg.join(inflow, dst_key).select(
-            dst_key, "deg", (F.lit(base) + damping * F.col("inflow")).alias("score"))
+        return dst.join(inflow, dst_key).withColumn("next", F.lit(base) + damping * F.col("inflow"))
+
+    def right_scores() -> DataFrame:
+        return spread(ls, "left", right_deg, "right").select("right", "deg", F.col("next").alias("score"))
 
-    kept_l, kept_r = ls, rs
+    # The two-step walk between left nodes has eigenvalues from 0 to damping ** 2.
+    step, width = 2.0 / (2.0 - damping ** 2), damping ** 2 / (2.0 - damping ** 2)
+    weight = 1.0
     for sweep in itertools.count(1):
-        rs = spread(ls, "left", right_deg, "right")
-        ls = spread(rs, "right", left_deg, "left")
-        if sweep % CHECKPOINT_EVERY:
-            continue
-        # Every few sweeps: cut the lineage and measure the change since the
-        # last cut, which is at least the change of the last sweep.
-        rs, ls = _cut(rs), _cut(ls)
-        change = (ls.join(kept_l.select("left", F.col("score").alias("old")), "left")
-                  .select((F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("d"))
-                  .unionByName(rs.join(kept_r.select("right", F.col("score").alias("old")), "right")
-                               .select((F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("d")))
-                  .agg(F.max("d")).first()[0] or 0.0)
-        kept_l, kept_r = ls, rs
-        if change < rel_tol:
+        if sweep > 1:
+            weight = 1.0 / (1.0 - width ** 2 * (0.5 if sweep == 2 else weight / 4.0))
+        plain = F.col("score") + step * (F.col("next") - F.col("score"))
+        ls = _cut(spread(right_scores(), "right", ls, "left").select(
+            "left", "deg", (F.col("before") + weight * (plain - F.col("before"))).alias("score"), F.col("score").alias("before"),
+            (F.abs(F.col("next") - F.col("score")) / F.col("next")).alias("change")))
+        if (ls.agg(F.max("change")).first()[0] or 0.0) < rel_tol:
             break
     return (ls.select(F.lit("left").alias("side"), F.col("left").alias("node"), "score")
-            .unionByName(rs.select(F.lit("right").alias("side"), F.col("right").alias("node"), "score")))
+            .unionByName(right_scores().select(F.lit("right").alias("side"), F.col("right").alias("node"), "score")))

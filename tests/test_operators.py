@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import percent, rounded_quotient
+from cadenza.operators import graph
 from cadenza.operators.best_items import best_new_items
 from cadenza.operators.graph import ancestor_pairs, bipartite_pagerank, connected_components, tree_roots
 from cadenza.operators.joins import bounded_broadcast, skew_aware_join
@@ -171,6 +172,13 @@ def test_pagerank_with_a_hot_node(spark):
         assert got[node] == pytest.approx(score, rel=1e-4)
 
 
+def test_pagerank_needs_few_sweeps(spark, monkeypatch):
+    passes, along = [], graph._SkewedEdges.along
+    monkeypatch.setattr(graph._SkewedEdges, "along", lambda *args: passes.append(1) or along(*args))
+    bipartite_pagerank(spark.createDataFrame(skewed_edges(4), "left long, right long"))
+    assert len(passes) <= 40
+
+
 def test_pagerank_matches_power_iteration(spark):
     np = pytest.importorskip("numpy")
     rnd = random.Random(11)
