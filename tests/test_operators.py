@@ -16,7 +16,8 @@ from cadenza.operators.graph import ancestor_pairs, bipartite_pagerank, connecte
 from cadenza.operators.joins import bounded_broadcast, skew_aware_join
 from cadenza.operators.ranking import global_rank, ranked_top_k
 from cadenza.operators.sessions import session_starts
-from cadenza.sources.store import Store
+from cadenza.plans.common import invoiced_lines
+from cadenza.sources.store import SCHEMAS, Store
 
 
 def test_global_rank_matches_window_rank(spark):
@@ -240,3 +241,15 @@ def test_store_bounds_task_sizes_unless_the_session_does(spark):
     session.conf.set(read, "5m")
     Store(session, "unread")
     assert (session.conf.get(read), session.conf.get(shuffled)) == ("5m", "16m")
+
+
+def test_distinct_lines_and_their_invoices_share_a_shuffle(spark, tmp_path):
+    lines = [(1, 7, 3, Decimal("0.99"), 1), (1, 7, 3, Decimal("0.99"), 1), (2, 7, 4, Decimal("1.99"), 2), (3, 9, 4, Decimal("1.99"), 1)]
+    spark.createDataFrame(lines, SCHEMAS["invoice_line"]).write.parquet(f"{tmp_path}/invoice_line.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    invoices = session.createDataFrame([(7, "x"), (8, "y")], "invoice_id long, country string")
+    found = invoiced_lines(Store(session, str(tmp_path)), invoices, "left")
+    assert sorted((r.invoice_line_id, r.country) for r in found.collect()) == [(1, "x"), (2, "x"), (3, None)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
