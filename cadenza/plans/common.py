@@ -48,20 +48,16 @@ def sales_lines(store: Store, invoices: DataFrame | None = None) -> DataFrame:
 def distinct_lines(store: Store) -> DataFrame:
     """invoice_line with exact repeat rows removed.
 
-    Repeats are whole-row copies sharing ``invoice_line_id``, so dropping
-    duplicates on the id shuffles one narrow key instead of every column.
+    Repeats share their invoice, so lines are dealt out by invoice first.  No task
+    then looks for repeats in all the lines it read, where there are next to none,
+    and a join with the invoices needs no other shuffle.
     """
-    return store.invoice_line.dropDuplicates(["invoice_line_id"])
+    return store.invoice_line.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
 
 
 def invoiced_lines(store: Store, invoices: DataFrame, how: str = "inner") -> DataFrame:
-    """invoice_line with exact repeat rows removed, joined to ``invoices``.
-
-    Repeats share their invoice, so lines dealt out by invoice are shuffled once
-    for both steps.
-    """
-    lines = store.invoice_line.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
-    return lines.join(invoices, "invoice_id", how)
+    """invoice_line with exact repeat rows removed, joined to ``invoices``; lines are shuffled once for both steps."""
+    return distinct_lines(store).join(invoices, "invoice_id", how)
 
 
 def per_track(lines: DataFrame, measure: str = HEADER) -> DataFrame:

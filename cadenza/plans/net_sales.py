@@ -24,7 +24,7 @@ def net_sales_after_refunds(store: Store) -> DataFrame:
     inv = store.invoice.select("invoice_id", month_start("invoice_date").alias("month"))
     lines = (distinct_lines(store).select("invoice_line_id", "invoice_id", "track_id", "quantity",
                                           line_revenue().alias("gross"))
-             .join(back, "invoice_line_id", "full").join(inv, "invoice_id", "left"))
+             .join(inv, "invoice_id", "left").join(back, "invoice_line_id", "full"))
     sums = ["gross", "quantity", "refunded", "back"]
     per_track = lines.groupBy("month", "track_id").agg(*[F.sum(c).alias(c) for c in sums])
     tracks = store.track.select("track_id", "genre_id").join(
