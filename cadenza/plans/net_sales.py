@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +46,10 @@ def sales_cube(store: Store, target: str) -> DataFrame:
     """Revenue, units and buyers for every combination of year, country, genre and media type, subtotals included.
 
     ``dims`` names the dimensions that a row is broken down by.  Lines are
-    first summed per customer, which keeps distinct buyers exact in each of the
-    16 breakdowns.  The cube is written to ``target`` and read back.
+    first summed per customer.  All rows of a customer then meet in one task,
+    which adds them up for each of the 16 breakdowns, so distinct buyers are
+    exact and only sums are shuffled after that.  The cube is written
+    to ``target`` and read back.
     """
     inv = store.invoice.select("invoice_id", "customer_id", F.year("invoice_date").alias("year"),
                                F.col("billing_country").alias("country"))
@@ -51,18 +57,38 @@ def sales_cube(store: Store, target: str) -> DataFrame:
               .join(store.genre.select("genre_id", F.col("name").alias("genre")), "genre_id", "left")
               .join(store.media_type.select("media_type_id", F.col("name").alias("media_type")), "media_type_id", "left")
               .select("track_id", "genre", "media_type"))
-    per_track = (distinct_lines(store).join(inv, "invoice_id").groupBy("year", "country", "customer_id", "track_id")
-                 .agg(F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units")))
-    per_customer = (join_tracks(store, per_track, tracks, "left").groupBy(*CUBE, "customer_id")
-                    .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units")))
-    dims = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
-    cube = per_customer.cube(*CUBE).agg(
-        dims.alias("dims"), F.sum("revenue").cast(SUM_MONEY).alias("revenue"), F.sum("units").cast("bigint").alias("units"),
-        F.countDistinct("customer_id").alias("buyers"))
+    sold = distinct_lines(store).join(inv, "invoice_id").select(
+        "year", "country", "customer_id", "track_id", "quantity", line_revenue().alias("revenue"))
+    per_customer = (join_tracks(store, sold, tracks, "left").groupBy(*CUBE, "customer_id")
+                    .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units")))
+    parts = per_customer.repartition("customer_id").mapInArrow(
+        _breakdowns, "dims string, year int, country string, genre string, media_type string, revenue decimal(38,2), units long, buyers long")
+    cube = parts.groupBy("dims", *CUBE).agg(
+        F.sum("revenue").cast(SUM_MONEY).alias("revenue"), F.sum("units").alias("units"), F.sum("buyers").alias("buyers"))
     cube.select("dims", *CUBE, "revenue", "units", "buyers").write.parquet(target)
     return store.spark.read.parquet(target)
 
 
+def _breakdowns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Revenue, units and buyers in each breakdown of rows that hold all sales of their customers."""
+    held = list(batches)
+    if not held:
+        return
+    sums = [("revenue", "sum"), ("units", "sum")]
+    done = {frozenset(CUBE): pa.Table.from_batches(held)}
+    for n in range(len(CUBE), -1, -1):
+        for kept in combinations(CUBE, n):
+            # The fewest rows that still have every dimension of this breakdown.
+            rows = min((t for dims, t in done.items() if dims >= set(kept)), key=len)
+            per = rows.group_by([*kept, "customer_id"]).aggregate(sums)
+            per = done[frozenset(kept)] = per.rename_columns([c.removesuffix("_sum") for c in per.column_names])
+            total = per.group_by([*kept]).aggregate([*sums, ("customer_id", "count")])
+            yield from pa.table({
+                "dims": pa.array([",".join(kept)] * len(total), pa.string()),
+                **{c: total[c] if c in kept else pa.nulls(len(total), held[0].schema.field(c).type) for c in CUBE},
+                "revenue": total["revenue_sum"], "units": total["units_sum"], "buyers": total["customer_id_count"]}).to_batches()
+
+
 def signup_conversion(store: Store, window_days: int = 180) -> DataFrame:
     """Per month and channel of sign-up: who became a buyer, how soon, what they spent and how long they stayed.
 

@@ -2,6 +2,9 @@
 
 from decimal import Decimal
 
+import pyarrow as pa
+
+from cadenza.plans import net_sales
 from cadenza.plans.common import distinct_lines
 from cadenza.sources.store import SCHEMAS, Store
 
@@ -25,3 +28,16 @@ def test_distinct_lines_are_shuffled_once_for_their_invoices(spark, tmp_path):
     found = distinct_lines(Store(session, str(tmp_path))).join(invoices, "invoice_id")
     assert sorted(r.invoice_line_id for r in found.collect()) == [1, 2]
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_breakdowns_count_a_buyer_once_in_each_subtotal():
+    rows = [(2024, "A", "Rock", "m", 1, Decimal("1.00"), 1), (2025, "A", "Rock", "m", 1, Decimal("2.00"), 2),
+            (2025, None, "Jazz", "m", 2, Decimal("4.00"), 1), (2025, "A", "Rock", "m", None, Decimal("8.00"), 1)]
+    types = [pa.int32(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.decimal128(38, 2), pa.int64()]
+    names = [*net_sales.CUBE, "customer_id", "revenue", "units"]
+    batch = pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    found = {tuple(r.values()) for b in net_sales._breakdowns(iter([batch[:2], batch[2:]])) for r in b.to_pylist()}
+    assert len({r[0] for r in found}) == 16
+    assert {r for r in found if r[0] in ("", "country")} == {
+        ("", None, None, None, None, Decimal("15.00"), 5, 2),
+        ("country", None, "A", None, None, Decimal("11.00"), 4, 1), ("country", None, None, None, None, Decimal("4.00"), 1, 1)}
