@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from cadenza.functions.columns import SUM_MONEY, full_name, line_revenue, rounded_quotient
 from cadenza.operators.joins import bounded_broadcast
 from cadenza.operators.ranking import global_rank
-from cadenza.plans.common import HEADER, catalogue, distinct_lines, join_tracks, line_amount
+from cadenza.plans.common import HEADER, catalogue, distinct_lines, join_customers, join_tracks, line_amount
 from cadenza.sources.store import Store
 
 
@@ -90,18 +90,25 @@ def multi_genre_customers(store: Store, min_genres: int = 3) -> DataFrame:
 
 
 def customer_affinity(store: Store, measure: str = HEADER) -> DataFrame:
-    """Quantity and sales per (customer, artist name, genre name), every invoice included."""
-    per = (_invoice_lines_left(store).groupBy("customer_id", "track_id")
-           .agg(F.sum("quantity").alias("q"), F.sum(line_amount(measure)).alias("s")))
-    cat = catalogue(store, album="left", artist="left", genre="left").select(
-        "track_id", "artist_name", "genre_name")
-    named = join_tracks(store, per, cat, "left")
-    c = store.store_customer.select(F.col("customer_id").alias("cid"), "first_name", "last_name")
-    joined = named.join(c, named["customer_id"] == c["cid"], "left")
-    return (joined.groupBy(F.col("cid").alias("customer_id"), "first_name", "last_name",
-                           "artist_name", "genre_name")
-            .agg(F.sum("q").cast("bigint").alias("total_quantity"),
-                 F.sum("s").cast(SUM_MONEY).alias("total_sales"))
+    """Quantity and sales per (customer, artist name, genre name), every invoice included.
+
+    Each name of an artist or genre is stood for by the smallest id that has it,
+    and names are added once the lines are summed, so that lines carry only numbers.
+    """
+    c = store.store_customer.select("customer_id", "first_name", "last_name")
+    known = c.select("customer_id", F.col("customer_id").alias("cid"))
+    inv = join_customers(store, store.invoice.select("invoice_id", "customer_id", "total"), known)
+    lines = store.invoice_line.select("invoice_id", "track_id", "unit_price", "quantity")
+    sold = inv.join(lines, "invoice_id", "left").select(
+        F.col("cid").alias("customer_id"), "track_id", "quantity", line_amount(measure).alias("s"))
+    artists = store.artist.groupBy(F.col("name").alias("artist_name")).agg(F.min("artist_id").alias("artist"))
+    genres = store.genre.groupBy(F.col("name").alias("genre_name")).agg(F.min("genre_id").alias("genre"))
+    cat = (catalogue(store, album="left", artist="left", genre="left")
+           .join(artists, "artist_name", "left").join(genres, "genre_name", "left").select("track_id", "artist", "genre"))
+    summed = join_tracks(store, sold, cat, "left").groupBy("customer_id", "artist", "genre").agg(
+        F.sum("quantity").cast("bigint").alias("total_quantity"), F.sum("s").cast(SUM_MONEY).alias("total_sales"))
+    return (summed.join(c, "customer_id", "left").join(artists, "artist", "left").join(genres, "genre", "left")
+            .select("customer_id", "first_name", "last_name", "artist_name", "genre_name", "total_quantity", "total_sales")
             .orderBy(F.col("customer_id").asc_nulls_first(), F.col("total_quantity").desc_nulls_last()))
 
 

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 
-from cadenza.plans import net_sales
+from cadenza.plans import customers, net_sales
 from cadenza.plans.common import distinct_lines
 from cadenza.sources.store import SCHEMAS, Store
 
@@ -41,3 +41,8 @@ def test_breakdowns_count_a_buyer_once_in_each_subtotal():
     assert {r for r in found if r[0] in ("", "country")} == {
         ("", None, None, None, None, Decimal("15.00"), 5, 2),
         ("country", None, "A", None, None, Decimal("11.00"), 4, 1), ("country", None, None, None, None, Decimal("4.00"), 1, 1)}
+
+
+def test_customer_affinity_adds_names_to_summed_lines(sf0001):
+    plan = customers.customer_affinity(sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Aggregate [" in x and "last_name" in x]
